@@ -32,9 +32,15 @@ def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) of unique records: plain decimal ids vs everything else."""
-    records = topic.unique_records(messages.select(*topic.RECORD_KEYS, "msg_value", "msg_ts"))
+def split_messages(messages: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) of unique records: plain decimal ids vs everything else.
+
+    ``dedup=False`` skips collapsing records read twice, for input that is
+    already unique per record key (a deduplicated stream's micro-batch).
+    """
+    records = messages.select(*topic.RECORD_KEYS, "msg_value", "msg_ts")
+    if dedup:
+        records = topic.unique_records(records)
     text = idf.value_text(F.col("msg_value"))
     valid = F.coalesce(idf.is_decimal_id(text), F.lit(False))
     clean = records.where(valid).select(*topic.RECORD_KEYS, text.alias("id"), "msg_ts")
