@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from friendwalk.functions import json_body as jb
 from friendwalk.sources import snapshots
 
-_LATEST = F.struct("fetched_at", "fetch_id")
-
 
 def latest_friend_lists(lists: DataFrame) -> DataFrame:
     """Per user, the list of its latest accepted fetch: user_id, fetch_id, fetched_at, items, n_items."""
