@@ -28,6 +28,8 @@ FRIEND_LIST_URL = "https://graph.friends.example/v2/friends?user="
 RECORD_ORDER = ("msg_ts", "topic_name", "topic_partition", "msg_offset")
 # Parallel fetch tasks when spreading ids before a fetch.
 FETCH_TASKS = 64
+# Hash buckets of the edge table's layout by source id.
+EDGE_BUCKETS = 64
 # Depth limit of the bounded crawl.
 BOUNDED_DEPTH = 2
 
@@ -67,9 +69,13 @@ def accepted(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
 
 
 def edges_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The crawled graph written to the shared folder and read back (src, dst)."""
+    """The crawled graph written to the shared folder and read back (src, dst, bucket).
+
+    The edges are laid out by a hash bucket of ``src``, so searches that
+    join a small frontier read only the buckets it touches.
+    """
     built = edge_ops.build_edges(accepted(spark, tables_dir))
-    return materialize(built, scratch_path(spark, "edges"))
+    return traversal.bucket_edges(built, scratch_path(spark, "edges"), EDGE_BUCKETS)
 
 
 def seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +264,8 @@ def edge_churn_by_day(spark, tables_dir):
 # ---------------------------------------------------------------- the graph
 
 def build_edges(spark, tables_dir):
-    return edges_table(spark, tables_dir)
+    """Write the edge table (laid out by source bucket) and return its edges."""
+    return edges_table(spark, tables_dir).select("src", "dst")
 
 
 def distinct_listed_ids(spark, tables_dir):
@@ -323,7 +330,7 @@ def connected_components(spark, tables_dir):
 
 def _bfs(spark, tables_dir, **options) -> DataFrame:
     return traversal.bfs(seeds(spark, tables_dir), edges_table(spark, tables_dir),
-                         scratch_path(spark, "bfs"), **options)
+                         scratch_path(spark, "bfs"), n_buckets=EDGE_BUCKETS, **options)
 
 
 def crawl_bfs(spark, tables_dir):
@@ -345,7 +352,7 @@ def crawl_bfs_resume(spark, tables_dir):
     saved.write.parquet(visited_path)
     current = spark.read.schema(saved.schema).parquet(visited_path)
     found = traversal.bfs(seeds(spark, tables_dir), edges_table(spark, tables_dir),
-                          scratch_path(spark, "bfs"),
+                          scratch_path(spark, "bfs"), n_buckets=EDGE_BUCKETS,
                           visited=current.select(F.col("user_id").alias("id")))
     found = found.select("id", "depth")
     last_batch = current.agg(F.max("batch_id")).first()[0]
@@ -363,11 +370,11 @@ def level_sizes(spark, tables_dir):
 
 
 def bfs_tree(spark, tables_dir):
-    return _bfs(spark, tables_dir).select("id", "depth", "parent")
+    return _bfs(spark, tables_dir, track_origin=True).select("id", "depth", "parent")
 
 
 def nearest_seed(spark, tables_dir):
-    return _bfs(spark, tables_dir).select("id", "seed", "depth")
+    return _bfs(spark, tables_dir, track_origin=True).select("id", "seed", "depth")
 
 
 def reach_per_seed(spark, tables_dir):

@@ -4,22 +4,28 @@ The continuous crawl discovers ids hop by hop; this is the same computation
 as a bounded batch plan. Each hop is one Spark job:
 
     step  = frontier JOIN edges ON frontier.id = edges.src
-    found = step GROUP BY dst (min parent, min seed)       -- map-side combined
+    found = step GROUP BY dst                      -- map-side combined
     new   = found ANTI JOIN discovered ANTI JOIN excluded
     write new as level d+1
 
 Every level is written as a partition ``depth=<d>`` of a result table in the
-shared folder. The discovered set is that table read with a partition filter,
-so each hop scans only what it needs and the lineage never grows; the search
-restarts from the last written level if a job fails. A small frontier is
-broadcast by adaptive execution after its size is measured; a large one
-meets the edges in a shuffle join, where adaptive skew handling splits hub
-partitions. The search stops when a hop adds no id, or at ``max_depth``.
-
-Along with the depth, every level carries a ``parent`` (the smallest id one
-hop closer with an edge to it) and a ``seed`` (the smallest seed from which
-the id is reached in exactly ``depth`` edges), since both follow from the
-previous level by the same ``min`` aggregation.
+shared folder. The discovered set is that table read with a partition
+filter, so each hop scans only what it needs and the lineage never grows;
+the search restarts from the last written level if a job fails. The search
+stops when a hop adds no id, or at ``max_depth``.
+
+The edge table is laid out by a hash bucket of ``src`` (see
+``bucket_edges``), and every frontier carries the bucket of its ids. The
+join on (bucket, id) lets dynamic partition pruning skip every bucket the
+frontier does not touch: long thin chains, which make up most levels of a
+deep search, read a handful of edge files instead of the whole graph. A
+large frontier meets the edges in a shuffle join, where adaptive skew
+handling splits hub partitions.
+
+On request (``track_origin``) every level also carries a ``parent`` (the
+smallest id one hop closer with an edge to it) and a ``seed`` (the smallest
+seed from which the id is reached in exactly ``depth`` edges), since both
+follow from the previous level by the same ``min`` aggregation.
 """
 
 from __future__ import annotations
@@ -28,12 +34,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LEVEL_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("parent", T.StringType()),
-    T.StructField("seed", T.StringType()),
-])
-RESULT_SCHEMA = T.StructType(LEVEL_SCHEMA.fields + [T.StructField("depth", T.IntegerType())])
+DEFAULT_BUCKETS = 64
+
+ORIGIN_FIELDS = [T.StructField("parent", T.StringType()), T.StructField("seed", T.StringType())]
+
+
+def id_bucket(id_col: F.Column, n_buckets: int) -> F.Column:
+    """Hash bucket of an id, used to lay out edges by source."""
+    return F.pmod(F.xxhash64(id_col), F.lit(n_buckets)).cast("int")
+
+
+def bucket_edges(edges: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Write ``src, dst`` edges partitioned by the bucket of ``src`` and return them read back.
+
+    Each bucket is written by one task, so a bucket is one file (or a few,
+    by size) no matter how many input partitions fed it.
+    """
+    (edges.select("src", "dst", id_bucket(F.col("src"), n_buckets).alias("bucket"))
+     .repartition("bucket").write.partitionBy("bucket").parquet(path))
+    schema = "src string, dst string, bucket int"
+    return edges.sparkSession.read.schema(schema).parquet(path)
 
 
 def seeds_of(requests: DataFrame) -> DataFrame:
@@ -41,60 +61,83 @@ def seeds_of(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
 
 
-def _read_levels(spark, path: str) -> DataFrame:
-    return spark.read.schema(RESULT_SCHEMA).option("basePath", path).parquet(path)
+def _level_schema(track_origin: bool) -> T.StructType:
+    return T.StructType([T.StructField("id", T.StringType())] + (ORIGIN_FIELDS if track_origin else []))
+
+
+def _read_levels(spark, path: str, track_origin: bool) -> DataFrame:
+    schema = T.StructType(_level_schema(track_origin).fields + [T.StructField("depth", T.IntegerType())])
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def _write_level(df: DataFrame, path: str, depth: int) -> DataFrame:
+def _write_level(df: DataFrame, path: str, depth: int, track_origin: bool) -> DataFrame:
     target = f"{path}/depth={depth}"
-    df.select("id", "parent", "seed").write.parquet(target)
-    return df.sparkSession.read.schema(LEVEL_SCHEMA).parquet(target)
+    schema = _level_schema(track_origin)
+    df.select(*schema.fieldNames()).write.parquet(target)
+    return df.sparkSession.read.schema(schema).parquet(target)
 
 
 def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int | None = None,
-        mark_seeds: bool = True, visited: DataFrame | None = None) -> DataFrame:
-    """Every id reachable from ``seeds`` with its fewest-edge depth, parent and nearest seed.
+        mark_seeds: bool = True, visited: DataFrame | None = None,
+        track_origin: bool = False, n_buckets: int | None = None) -> DataFrame:
+    """Every id reachable from ``seeds`` with its fewest-edge depth.
 
     seeds:   ``id``; repeats and nulls are ignored.
-    edges:   ``src, dst``; repeats change nothing.
+    edges:   ``src, dst``, optionally with the ``bucket`` of ``src`` written
+             by ``bucket_edges``; repeats change nothing.
     visited: optional ``id`` set from an earlier run. A visited id that is not
              a seed is neither returned nor expanded; seeds always are.
     mark_seeds: when false, seeds are expanded but not marked discovered, so
              only ids reached by at least one edge are returned (depth >= 1),
              seeds included when some path leads back to them.
     max_depth: ids beyond this many edges are not searched.
+    track_origin: also return ``parent`` and ``seed`` per id.
+    n_buckets: the bucket count the edges were written with, when they
+             carry ``bucket``; read from the edges when not given.
 
-    Returns ``id, parent, seed, depth`` read from the table at ``work_path``
-    (one partition per depth).
+    Returns ``id, depth`` (and ``parent, seed``) read from the table at
+    ``work_path`` (one partition per depth).
     """
     spark = seeds.sparkSession
-    start = (seeds.where(F.col("id").isNotNull()).select("id").distinct()
-             .select("id", F.lit(None).cast("string").alias("parent"), F.col("id").alias("seed")))
+    if "bucket" not in edges.columns:
+        n_buckets = None
+    elif n_buckets is None:
+        # One scalar from the file listing: how many buckets the edges use.
+        n_buckets = int(edges.agg(F.max("bucket")).first()[0] or 0) + 1
+    start = seeds.where(F.col("id").isNotNull()).select("id").distinct()
+    if track_origin:
+        start = start.select("id", F.lit(None).cast("string").alias("parent"), F.col("id").alias("seed"))
     excluded = None
     if visited is not None:
         excluded = (visited.where(F.col("id").isNotNull()).select("id").distinct()
                     .join(start.select("id"), "id", "left_anti"))
-    links = edges.select("src", "dst")
+    links = edges.select("src", "dst", *(["bucket"] if n_buckets else []))
 
-    if mark_seeds:
-        frontier = _write_level(start, work_path, 0)
-    else:
-        frontier = _write_level(start, f"{work_path}-start", 0)
+    levels_path = work_path if mark_seeds else f"{work_path}-start"
+    frontier = _write_level(start, levels_path, 0, track_origin)
     depth = 0
     while (max_depth is None or depth < max_depth) and not frontier.isEmpty():
-        step = frontier.join(links, frontier["id"] == links["src"])
-        found = (step.groupBy(F.col("dst").alias("id"))
-                 .agg(F.min("src").alias("parent"), F.min("seed").alias("seed")))
+        if n_buckets:
+            keyed = frontier.withColumn("bucket", id_bucket(F.col("id"), n_buckets))
+            step = keyed.join(links, (keyed["bucket"] == links["bucket"]) & (keyed["id"] == links["src"]))
+        else:
+            step = frontier.join(links, frontier["id"] == links["src"])
+        if track_origin:
+            found = (step.groupBy(F.col("dst").alias("id"))
+                     .agg(F.min("src").alias("parent"), F.min("seed").alias("seed")))
+        else:
+            found = step.select(F.col("dst").alias("id")).distinct()
         if depth > 0 or mark_seeds:
-            discovered = _read_levels(spark, work_path).where(F.col("depth") <= depth).select("id")
+            discovered = (_read_levels(spark, work_path, track_origin)
+                          .where(F.col("depth") <= depth).select("id"))
             found = found.join(discovered, "id", "left_anti")
         if excluded is not None:
             found = found.join(excluded, "id", "left_anti")
         depth += 1
-        frontier = _write_level(found, work_path, depth)
+        frontier = _write_level(found, work_path, depth, track_origin)
     if not mark_seeds and depth == 0:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    return _read_levels(spark, work_path)
+        return spark.createDataFrame([], _read_levels(spark, levels_path, track_origin).schema)
+    return _read_levels(spark, work_path, track_origin)
 
 
 def level_sizes(reached: DataFrame) -> DataFrame:
