@@ -15,9 +15,10 @@ the search restarts from the last written level if a job fails. The search
 stops when a hop adds no id, or at ``max_depth``.
 
 The edge table is laid out by a hash bucket of ``src`` (see
-``bucket_edges``), and every frontier carries the bucket of its ids. The
-join on (bucket, id) lets dynamic partition pruning skip every bucket the
-frontier does not touch: long thin chains, which make up most levels of a
+``bucket_edges``). Before each hop the distinct buckets of the frontier
+(at most the bucket count, so a bounded list) are collected, which also
+tells whether the frontier is empty, and the edge scan is filtered to them
+on the partition column: long thin chains, which make up most levels of a
 deep search, read a handful of edge files instead of the whole graph. A
 large frontier meets the edges in a shuffle join, where adaptive skew
 handling splits hub partitions.
@@ -56,6 +57,15 @@ def bucket_edges(edges: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS)
     return edges.sparkSession.read.schema(schema).parquet(path)
 
 
+def frontier_buckets(ids: DataFrame, n_buckets: int) -> list[int]:
+    """The distinct buckets of the ``id`` column; at most ``n_buckets`` values reach the driver.
+
+    An empty list means the frontier is empty.
+    """
+    rows = ids.select(id_bucket(F.col("id"), n_buckets).alias("bucket")).distinct().collect()
+    return sorted(r["bucket"] for r in rows)
+
+
 def seeds_of(requests: DataFrame) -> DataFrame:
     """The distinct non-null seed ids of the seed requests, as exact text."""
     return requests.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
@@ -116,11 +126,16 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
     levels_path = work_path if mark_seeds else f"{work_path}-start"
     frontier = _write_level(start, levels_path, 0, track_origin)
     depth = 0
-    while (max_depth is None or depth < max_depth) and not frontier.isEmpty():
+    while max_depth is None or depth < max_depth:
         if n_buckets:
-            keyed = frontier.withColumn("bucket", id_bucket(F.col("id"), n_buckets))
-            step = keyed.join(links, (keyed["bucket"] == links["bucket"]) & (keyed["id"] == links["src"]))
+            buckets = frontier_buckets(frontier, n_buckets)
+            if not buckets:
+                break
+            # Static partition pruning: only the edge buckets the frontier touches are read.
+            step = frontier.join(links.where(F.col("bucket").isin(buckets)), frontier["id"] == links["src"])
         else:
+            if frontier.isEmpty():
+                break
             step = frontier.join(links, frontier["id"] == links["src"])
         if track_origin:
             found = (step.groupBy(F.col("dst").alias("id"))

@@ -13,7 +13,7 @@ storage. Under one state folder the crawl keeps:
 ``friends/``             the friend lookup table (user, friend), written
                          once per state folder, partitioned by a hash bucket
                          of the user so a micro-batch reads only the buckets
-                         of its ids (dynamic partition pruning).
+                         of its ids.
 ``checkpoint/``          the streaming checkpoint (source offsets).
 ``staging/``             records written before they are published.
 
@@ -47,6 +47,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from friendwalk.plans.traversal import frontier_buckets, id_bucket
 from friendwalk.sources import topic
 from friendwalk.streaming.epochs import EpochTable, ensure_dir, hadoop_fs, is_committed
 
@@ -62,11 +63,6 @@ FRIENDS_SCHEMA = T.StructType([
 ])
 
 
-def id_bucket(id_col: F.Column, n_buckets: int) -> F.Column:
-    """Hash bucket of an id, used to partition the friend lookup table."""
-    return F.pmod(F.xxhash64(id_col), F.lit(n_buckets)).cast("int")
-
-
 class CrawlState:
     """Folder layout of one continuous crawl (see the module docstring)."""
 
@@ -122,11 +118,11 @@ def crawl_micro_batch(state: CrawlState, batch: DataFrame, epoch: int) -> None:
         return
     visited_epoch = epoch + 1
     if visited_epoch not in state.visited.committed(spark):
-        ids = (batch.select("id").distinct()
-               .withColumn("bucket", id_bucket(F.col("id"), state.n_buckets)))
-        friends = state.friends_table(spark)
-        listed = (friends.join(ids, (friends["bucket"] == ids["bucket"]) & (friends["src"] == ids["id"]),
-                               "left_semi")
+        ids = batch.select("id").distinct()
+        # Only the lookup buckets of this batch's ids are read (a bounded list).
+        buckets = frontier_buckets(ids, state.n_buckets)
+        friends = state.friends_table(spark).where(F.col("bucket").isin(buckets))
+        listed = (friends.join(ids, friends["src"] == ids["id"], "left_semi")
                   .select(F.col("dst").alias("id")).distinct())
         seen = state.visited.read(spark, before=visited_epoch)
         state.visited.write(listed.join(seen, "id", "left_anti"), visited_epoch)
