@@ -26,6 +26,21 @@ def decode_ids(messages: DataFrame, value: str = "msg_value", keep: tuple[str, .
     return messages.select(*keep, text.alias("id")).where(F.col("id").isNotNull())
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Rename the columns of a Kafka source (batch or stream) to the topic-record schema.
+
+    ``spark.read(Stream).format("kafka")`` yields key, value, topic,
+    partition, offset, timestamp and timestampType; every operator here reads
+    topic_name, topic_partition, msg_offset, msg_key, msg_value, msg_ts and
+    ts_type, the columns of a captured topic table.
+    """
+    return records.select(
+        F.col("topic").alias("topic_name"), F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("msg_offset"), F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"), F.col("timestamp").alias("msg_ts"),
+        F.col("timestampType").alias("ts_type"))
+
+
 def unique_records(messages: DataFrame) -> DataFrame:
     """Collapse records read twice: one row per (topic_name, topic_partition, msg_offset)."""
     return messages.dropDuplicates(list(RECORD_KEYS))
