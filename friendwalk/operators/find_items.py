@@ -37,21 +37,30 @@ def _kind(variant_type: F.Column) -> F.Column:
 
 
 def _children(nodes: DataFrame) -> DataFrame:
-    """Children of object and array nodes: fetch_id, src, parent_items, key, text, kind."""
+    """Children of object and array nodes: fetch_id, src, under_items, key, text, kind.
+
+    Each node is parsed twice (member texts, member variants) and the two
+    are zipped before a single explode, so a list of n elements costs O(n):
+    carrying the parsed array next to an exploded column would copy it into
+    every output row.
+    """
     objects = (nodes.where(F.col("kind") == "object")
                .select("fetch_id", "src", "under_items",
-                       F.from_json("text", "map<string,string>").alias("texts"),
-                       F.explode(F.from_json("text", "map<string,variant>")).alias("key", "value"))
-               .select("fetch_id", "src", "under_items", "key",
-                       F.element_at("texts", F.col("key")).alias("text"),
-                       _kind(F.schema_of_variant("value")).alias("kind")))
+                       F.explode(F.map_zip_with(
+                           F.from_json("text", "map<string,string>"),
+                           F.from_json("text", "map<string,variant>"),
+                           lambda _, text, value: F.struct(text.alias("text"), value.alias("value")),
+                       )).alias("key", "child"))
+               .select("fetch_id", "src", "under_items", "key", F.col("child.text").alias("text"),
+                       _kind(F.schema_of_variant("child.value")).alias("kind")))
     arrays = (nodes.where(F.col("kind") == "array")
               .select("fetch_id", "src", "under_items",
-                      F.from_json("text", "array<string>").alias("texts"),
-                      F.posexplode(F.from_json("text", "array<variant>")).alias("pos", "value"))
+                      F.explode(F.arrays_zip(F.from_json("text", "array<string>").alias("text"),
+                                             F.from_json("text", "array<variant>").alias("value")))
+                      .alias("child"))
               .select("fetch_id", "src", "under_items", F.lit(None).cast("string").alias("key"),
-                      F.element_at("texts", F.col("pos") + 1).alias("text"),
-                      _kind(F.schema_of_variant("value")).alias("kind")))
+                      F.col("child.text").alias("text"),
+                      _kind(F.schema_of_variant("child.value")).alias("kind")))
     return objects.unionByName(arrays)
 
 
