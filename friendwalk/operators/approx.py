@@ -44,3 +44,24 @@ def hot_listed_ids(degrees: DataFrame, n_edges: int, share: float = 0.0015) -> D
     """Ids whose in-degree is at least ``share`` of all edges, with their in-degree."""
     return (degrees.where(F.col("in_degree") >= F.lit(share * n_edges))
             .select("id", F.col("in_degree").cast("bigint").alias("est_in_degree")))
+
+
+LATENCY_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def latency_quantiles_by_hour(fetches: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate request-duration percentiles per fetch hour (UTC) and HTTP status class.
+
+    ``fetches`` has one row per fetch with status, elapsed_ms and fetched_at.
+    Transport failures (no status, no duration) are left out. The status
+    class is the hundreds digit followed by ``xx`` (``2xx``, ``5xx``). The
+    percentile sketches are partial aggregates, so no group's durations are
+    ever gathered in one task.
+    """
+    timed = fetches.where(F.col("status").isNotNull() & F.col("elapsed_ms").isNotNull())
+    status_class = F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx"))
+    q = F.percentile_approx("elapsed_ms", list(LATENCY_QUANTILES), accuracy)
+    return (timed.groupBy(F.date_trunc("hour", "fetched_at").alias("hour"), status_class.alias("status_class"))
+            .agg(F.count(F.lit(1)).alias("n_fetches"), q.alias("q"))
+            .select("hour", "status_class", "n_fetches",
+                    *[F.col("q")[i].cast("int").alias(f"p{int(p * 100)}_ms") for i, p in enumerate(LATENCY_QUANTILES)]))

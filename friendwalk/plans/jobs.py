@@ -235,6 +235,12 @@ def retry_candidates(spark, tables_dir):
     return history.retry_candidates(outcomes_with_time(spark, tables_dir))
 
 
+def fetch_latency_quantiles(spark, tables_dir):
+    """Approximate p50/p90/p99 request durations per fetch hour and status class."""
+    fetches = resp.unique_fetches(responses(spark, tables_dir).select("fetch_id", "status", "elapsed_ms", "fetched_at"))
+    return approx.latency_quantiles_by_hour(fetches)
+
+
 def duplicate_captures(spark, tables_dir):
     return history.duplicate_captures(responses(spark, tables_dir))
 

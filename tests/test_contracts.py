@@ -92,3 +92,20 @@ def test_partition_ids_job(spark):
     spread = jobs.partition_ids(spark, SF)
     assert spread.rdd.getNumPartitions() == 64
     assert spread.count() == spread.distinct().count()
+
+
+def test_fetch_latency_quantiles(spark):
+    fetches = jobs.responses(spark, SF).dropDuplicates(["fetch_id"]).where(
+        F.col("status").isNotNull() & F.col("elapsed_ms").isNotNull())
+    groups = {}
+    for r in fetches.select(F.date_trunc("hour", "fetched_at").alias("hour"), "status", "elapsed_ms").collect():
+        groups.setdefault((r["hour"], f"{r['status'] // 100}xx"), []).append(r["elapsed_ms"])
+    got = jobs.fetch_latency_quantiles(spark, SF).collect()
+    assert {(r["hour"], r["status_class"]) for r in got} == groups.keys()
+    for r in got:
+        values = sorted(groups[(r["hour"], r["status_class"])])
+        n = len(values)
+        assert r["n_fetches"] == n
+        for p, v in ((0.5, r["p50_ms"]), (0.9, r["p90_ms"]), (0.99, r["p99_ms"])):
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(pos - p * n) for pos in positions) <= max(1.0, 0.01 * n)

@@ -31,8 +31,8 @@ def items_by_fetch(df):
     return {r["fetch_id"]: (None if r["items"] is None else list(r["items"])) for r in df.collect()}
 
 
-def test_reference_parsing_case(spark):
-    # The original parsing test: a count of 136 and three numeric items.
+def test_count_and_three_numeric_items(spark):
+    # A declared count of 136 with three numeric items: the list is the three ids.
     body = '{"response":{"count":136,"items":[11,22,33]}}'
     lists = resp.accepted_lists(captures(spark, [(1, "u", 200, body)]))
     assert items_by_fetch(lists) == {1: ["11", "22", "33"]}

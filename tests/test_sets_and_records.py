@@ -25,8 +25,8 @@ def records(spark, rows):
         "topic_name string, topic_partition int, msg_offset bigint, id string, msg_ts timestamp")
 
 
-def test_reference_set_case(spark):
-    # The original set test: two batches, ["hi"] then ["bye"], give two inserts.
+def test_two_batches_give_two_inserts(spark):
+    # Two batches, ["hi"] then ["bye"], into an empty set give two inserts.
     recs = records(spark, [("t", 0, 0, "hi", 0), ("t", 0, 1, "bye", 1)])
     assert [(r["n_records"], r["n_new"]) for r in sets.count_new(recs, ORDER).collect()] == [(2, 2)]
     # Adding an id again is not a new insert.
@@ -62,7 +62,7 @@ def test_partition_ids_exact_count(spark):
 
 
 def test_publish_round_trip_is_exact_and_idempotent(spark, workdir):
-    # Odd ids as a topic may carry them: padding, a line break, non-ASCII text, the empty id.
+    # Made-up odd ids as a topic may carry them: padding, a line break, non-ASCII text, the empty id.
     odd = ["7", " 7", "7\n", "", "Zoë", "{\"id\":7}", "٣"]
     ids = spark.createDataFrame([(i,) for i in odd + odd], "id string")
     topic.publish_ids(ids, f"{workdir}/out")
