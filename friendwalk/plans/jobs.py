@@ -28,8 +28,8 @@ FRIEND_LIST_URL = "https://graph.friends.example/v2/friends?user="
 RECORD_ORDER = ("msg_ts", "topic_name", "topic_partition", "msg_offset")
 # Parallel fetch tasks when spreading ids before a fetch.
 FETCH_TASKS = 64
-# Hash buckets of the edge table's layout by source id.
-EDGE_BUCKETS = 64
+# Fewest hash buckets of the edge table's layout by source id.
+MIN_EDGE_BUCKETS = 64
 # Depth limit of the bounded crawl.
 BOUNDED_DEPTH = 2
 
@@ -75,7 +75,13 @@ def edges_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     join a small frontier read only the buckets it touches.
     """
     built = edge_ops.build_edges(accepted(spark, tables_dir))
-    return traversal.bucket_edges(built, scratch_path(spark, "edges"), EDGE_BUCKETS)
+    return traversal.bucket_edges(built, scratch_path(spark, "edges"), edge_buckets(spark))
+
+
+def edge_buckets(spark: SparkSession) -> int:
+    """Buckets of the edge layout: at least 64, and one per shuffle partition on larger clusters,
+    so writing the layout uses the whole cluster and a bucket stays a modest file."""
+    return max(MIN_EDGE_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,7 +342,7 @@ def connected_components(spark, tables_dir):
 
 def _bfs(spark, tables_dir, **options) -> DataFrame:
     return traversal.bfs(seeds(spark, tables_dir), edges_table(spark, tables_dir),
-                         scratch_path(spark, "bfs"), n_buckets=EDGE_BUCKETS, **options)
+                         scratch_path(spark, "bfs"), n_buckets=edge_buckets(spark), **options)
 
 
 def crawl_bfs(spark, tables_dir):
@@ -358,7 +364,7 @@ def crawl_bfs_resume(spark, tables_dir):
     saved.write.parquet(visited_path)
     current = spark.read.schema(saved.schema).parquet(visited_path)
     found = traversal.bfs(seeds(spark, tables_dir), edges_table(spark, tables_dir),
-                          scratch_path(spark, "bfs"), n_buckets=EDGE_BUCKETS,
+                          scratch_path(spark, "bfs"), n_buckets=edge_buckets(spark),
                           visited=current.select(F.col("user_id").alias("id")))
     found = found.select("id", "depth")
     last_batch = current.agg(F.max("batch_id")).first()[0]
@@ -385,7 +391,7 @@ def nearest_seed(spark, tables_dir):
 
 def reach_per_seed(spark, tables_dir):
     return reach.reach_per_seed(seeds(spark, tables_dir), edges_table(spark, tables_dir),
-                                scratch_path(spark, "reach"))
+                                scratch_path(spark, "reach"), n_buckets=edge_buckets(spark))
 
 
 def pending_fetches(spark, tables_dir):

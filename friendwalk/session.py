@@ -4,7 +4,7 @@ Iterative plans (breadth-first search, connected components) and jobs that
 write tables need a folder every executor can reach. The cluster names it in
 ``spark.checkpoint.dir``; this module reads that setting and never invents a
 machine-local folder. Callers that run without the setting (unit tests, a
-laptop) pass ``default`` explicitly.
+laptop) name one with ``SparkContext.setCheckpointDir``.
 """
 
 from __future__ import annotations
@@ -18,22 +18,19 @@ class MissingWorkDir(RuntimeError):
     """Raised when neither spark.checkpoint.dir nor a default is available."""
 
 
-def shared_dir(spark: SparkSession, default: str | None = None) -> str:
-    """Return the shared folder from ``spark.checkpoint.dir``.
+def shared_dir(spark: SparkSession) -> str:
+    """Return the shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
-    When the setting is unset and ``default`` is given, the default is set on
-    the session (both the conf and the RDD checkpoint dir) and returned.
+    A cluster names the folder in ``spark.checkpoint.dir``. Where that is
+    unset (unit tests, a laptop), the caller sets one with
+    ``SparkContext.setCheckpointDir`` before running jobs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if default is None:
-            raise MissingWorkDir(
-                "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-            )
-        spark.conf.set("spark.checkpoint.dir", default)
-        spark.sparkContext.setCheckpointDir(default)
-        root = default
-    elif spark.sparkContext.getCheckpointDir() is None:
+        raise MissingWorkDir(
+            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
+        )
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

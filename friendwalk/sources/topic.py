@@ -41,6 +41,47 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("timestampType").alias("ts_type"))
 
 
+def read_ids(spark: SparkSession, path: str | None = None, fmt: str = "parquet", streaming: bool = False,
+             keep: tuple[str, ...] = (), **options) -> DataFrame:
+    """Read topic records as ids, in batch or as a stream.
+
+    ``fmt="kafka"`` reads a broker (``options`` carry ``kafka.bootstrap.servers``
+    and ``subscribe``; the connector must be on the classpath); any file format
+    reads captured records with the explicit record schema from ``path``.
+    ``keep`` carries record columns such as the record key along with ``id``.
+    """
+    from friendwalk.sources.tables import ID_MESSAGES
+
+    reader = spark.readStream if streaming else spark.read
+    if fmt == "kafka":
+        records = from_kafka(reader.format("kafka").options(**options).load())
+    else:
+        records = reader.schema(ID_MESSAGES).format(fmt).options(**options).load(path)
+    return decode_ids(records, keep=keep)
+
+
+def write_ids(ids: DataFrame, path: str | None = None, fmt: str = "parquet", checkpoint: str | None = None,
+              trigger: str | None = None, **options):
+    """Write ids as keyless records (null key, UTF-8 id as value).
+
+    A batch DataFrame is appended and nothing is returned; a streaming one
+    starts an append query (``checkpoint`` required) and returns it. With
+    ``fmt="kafka"``, ``options`` carry the broker and ``topic``.
+    """
+    records = to_records(ids)
+    if not ids.isStreaming:
+        writer = records.write.format(fmt).mode("append").options(**options)
+        writer.save() if path is None else writer.save(path)
+        return None
+    writer = (records.writeStream.format(fmt).outputMode("append")
+              .option("checkpointLocation", checkpoint).options(**options))
+    if path is not None:
+        writer = writer.option("path", path)
+    if trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def unique_records(messages: DataFrame) -> DataFrame:
     """Collapse records read twice: one row per (topic_name, topic_partition, msg_offset)."""
     return messages.dropDuplicates(list(RECORD_KEYS))

@@ -47,6 +47,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from friendwalk.operators.visited import add_visited
 from friendwalk.plans.traversal import frontier_buckets, id_bucket
 from friendwalk.sources import topic
 from friendwalk.streaming.epochs import EpochTable, ensure_dir, hadoop_fs, is_committed
@@ -116,17 +117,13 @@ def crawl_micro_batch(state: CrawlState, batch: DataFrame, epoch: int) -> None:
     fs, published = hadoop_fs(spark, f"{state.frontier}/batch-{epoch:012d}")
     if fs.exists(published):
         return
-    visited_epoch = epoch + 1
-    if visited_epoch not in state.visited.committed(spark):
-        ids = batch.select("id").distinct()
-        # Only the lookup buckets of this batch's ids are read (a bounded list).
-        buckets = frontier_buckets(ids, state.n_buckets)
-        friends = state.friends_table(spark).where(F.col("bucket").isin(buckets))
-        listed = (friends.join(ids, friends["src"] == ids["id"], "left_semi")
-                  .select(F.col("dst").alias("id")).distinct())
-        seen = state.visited.read(spark, before=visited_epoch)
-        state.visited.write(listed.join(seen, "id", "left_anti"), visited_epoch)
-    new = spark.read.schema(ID_SCHEMA).parquet(state.visited.committed(spark)[visited_epoch])
+    ids = batch.select("id").distinct()
+    # Only the lookup buckets of this batch's ids are read (a bounded list).
+    buckets = frontier_buckets(ids, state.n_buckets)
+    friends = state.friends_table(spark).where(F.col("bucket").isin(buckets))
+    listed = friends.join(ids, friends["src"] == ids["id"], "left_semi").select(F.col("dst").alias("id"))
+    # Visited epoch 0 holds the ids saved before the crawl; micro-batch b writes epoch b + 1.
+    new = add_visited(listed, state.visited, epoch + 1)
     if not new.isEmpty():
         _publish(spark, state, new, epoch)
 

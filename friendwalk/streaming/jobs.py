@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from friendwalk.operators import edges as edge_ops
 from friendwalk.operators import responses as resp
 from friendwalk.plans import ingest
+from friendwalk.plans.jobs import edge_buckets
 from friendwalk.session import scratch_path
 from friendwalk.sources import topic
 from friendwalk.sources.tables import read_table, read_table_stream
@@ -130,9 +131,13 @@ def start_ingest_messages(messages: DataFrame, ids_path: str, quarantine_path: s
     quarantine = EpochTable(quarantine_path, QUARANTINED_RECORDS)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        clean, rejected = ingest.split_messages(batch, dedup=False)
-        ids_table.write(clean, epoch)
-        quarantine.write(rejected, epoch)
+        batch.persist()
+        try:
+            clean, rejected = ingest.split_messages(batch, dedup=False)
+            ids_table.write(clean, epoch)
+            quarantine.write(rejected, epoch)
+        finally:
+            batch.unpersist()
 
     return _for_each_batch(records, handle, checkpoint, trigger)
 
@@ -267,6 +272,7 @@ def crawl_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "crawl-stream")
     graph = edge_ops.build_edges(resp.accepted_lists(read_table(spark, tables_dir, "friend_responses")))
     saved = read_table(spark, tables_dir, "visited_ids").select(F.col("user_id").alias("id"))
-    query = crawl.start_crawl(_messages_stream(spark, tables_dir), graph, root, visited_ids=saved)
+    query = crawl.start_crawl(_messages_stream(spark, tables_dir), graph, root, visited_ids=saved,
+                              n_buckets=edge_buckets(spark))
     run_until_idle(query)
     return crawl.CrawlState(root).emitted(spark)

@@ -7,6 +7,7 @@ import hashlib
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from friendwalk.functions import ids as idf
 from friendwalk.operators import history, sets, visited as visited_ops
@@ -137,3 +138,43 @@ def test_latest_list_upsert_never_goes_back(spark, workdir):
     history.upsert_latest_lists(f"{workdir}/lists", newer)
     current = history.upsert_latest_lists(f"{workdir}/lists", older).collect()
     assert [(r["fetch_id"], list(r["items"])) for r in current] == [(5, ["1"])]
+
+
+def test_add_visited_returns_new_members_and_replays(spark, workdir):
+    from friendwalk.streaming.epochs import EpochTable
+
+    table = EpochTable(f"{workdir}/visited", T.StructType([T.StructField("id", T.StringType())]))
+    first = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "id string")
+    assert sorted(r["id"] for r in visited_ops.add_visited(first, table, 0).collect()) == ["a", "b"]
+    second = spark.createDataFrame([("b",), ("c",)], "id string")
+    assert [r["id"] for r in visited_ops.add_visited(second, table, 1).collect()] == ["c"]
+    # A replayed batch reports the same members and adds nothing.
+    assert [r["id"] for r in visited_ops.add_visited(second, table, 1).collect()] == ["c"]
+    assert sorted(r["id"] for r in table.read(spark).collect()) == ["a", "b", "c"]
+
+
+def test_read_and_write_ids_as_records(spark, workdir):
+    ids = spark.createDataFrame([("1",), (" 2",), ("",)], "id string")
+    topic.write_ids(ids, f"{workdir}/records")
+    back = spark.read.parquet(f"{workdir}/records")
+    assert sorted(r["value"].decode("utf-8") for r in back.collect()) == ["", " 2", "1"]
+    assert back.where(F.col("key").isNotNull()).count() == 0
+    captured = spark.createDataFrame(
+        [("crawl-ids", 0, 0, None, b"7", T0, 0), ("crawl-ids", 0, 1, None, None, T0, 0)],
+        "topic_name string, topic_partition int, msg_offset bigint, msg_key binary, msg_value binary, "
+        "msg_ts timestamp, ts_type int")
+    captured.write.parquet(f"{workdir}/topic")
+    assert [r["id"] for r in topic.read_ids(spark, f"{workdir}/topic").collect()] == ["7"]
+    stream = topic.read_ids(spark, f"{workdir}/topic", streaming=True)
+    query = topic.write_ids(stream, f"{workdir}/out", checkpoint=f"{workdir}/ck")
+    query.processAllAvailable()
+    query.stop()
+    assert [r["value"] for r in spark.read.parquet(f"{workdir}/out").collect()] == [b"7"]
+
+
+def test_from_kafka_columns(spark):
+    kafka = spark.createDataFrame([(None, b"9", "crawl-ids", 3, 42, T0, 0)],
+                                  "key binary, value binary, topic string, partition int, offset bigint, "
+                                  "timestamp timestamp, timestampType int")
+    row = topic.decode_ids(topic.from_kafka(kafka), keep=topic.RECORD_KEYS).first()
+    assert (row["topic_name"], row["topic_partition"], row["msg_offset"], row["id"]) == ("crawl-ids", 3, 42, "9")
