@@ -25,26 +25,29 @@ RESPONSE_SCHEMA = "id string, url string, status int, body string, failure strin
 Fetcher = Callable[[str], tuple]
 
 
-def _call(fetcher: Fetcher, url: str, max_retries: int):
-    failure = None
-    for _ in range(max_retries + 1):
-        try:
-            status, body = fetcher(url)
-            return int(status), body, None
-        except Exception as exc:
-            failure = f"{type(exc).__name__}: {exc}"
-    return None, None, failure
-
-
 def fetch_responses(requests: DataFrame, make_fetcher: Callable[[], Fetcher],
                     max_retries: int = 2, close: Callable[[Fetcher], None] | None = None) -> DataFrame:
-    """Call the service once per request row: id, url, status, body, failure."""
+    """Call the service once per request row: id, url, status, body, failure.
+
+    The task function is defined here so that it travels to executors by
+    value; ``make_fetcher`` must be importable there or picklable by value.
+    """
+
+    def call(fetcher: Fetcher, url: str):
+        failure = None
+        for _ in range(max_retries + 1):
+            try:
+                status, body = fetcher(url)
+                return int(status), body, None
+            except Exception as exc:
+                failure = f"{type(exc).__name__}: {exc}"
+        return None, None, failure
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetcher = make_fetcher()
         try:
             for batch in batches:
-                results = [_call(fetcher, url, max_retries) for url in batch["url"]]
+                results = [call(fetcher, url) for url in batch["url"]]
                 yield pd.DataFrame({
                     "id": batch["id"],
                     "url": batch["url"],

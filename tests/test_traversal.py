@@ -117,12 +117,18 @@ def test_connected_components(spark, workdir):
     assert {r["id"]: r["component"] for r in got.collect()} == expected
 
 
-def test_reach_per_seed(spark, workdir):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_reach_per_seed(spark, workdir, bucketed):
     edges, _ = random_graph(5, n=60, m=90)
     # More than 64 seeds, so several seed groups take part.
     seeds = sorted({s for s, _ in edges})[:70]
-    got = {r["seed"]: (r["n_reached"], r["max_depth"])
-           for r in reach.reach_per_seed(seed_df(spark, seeds), edge_df(spark, edges), f"{workdir}/r").collect()}
+    links = edge_df(spark, edges)
+    n_buckets = None
+    if bucketed:
+        n_buckets = 8
+        links = traversal.bucket_edges(links, f"{workdir}/edges", n_buckets=n_buckets)
+    found = reach.reach_per_seed(seed_df(spark, seeds), links, f"{workdir}/r", n_buckets=n_buckets)
+    got = {r["seed"]: (r["n_reached"], r["max_depth"]) for r in found.collect()}
     expected = {}
     for s in seeds:
         depth = python_bfs(edges, [s])
