@@ -27,7 +27,9 @@ Micro-batch ``b`` (``foreachBatch``):
    rename that folder to ``frontier/batch-<b>``. The rename is the commit.
 
 A replayed batch therefore neither emits an id twice nor loses one, and a
-restart resumes from the checkpoint. Message ids are looked up whether or
+restart resumes from the checkpoint. Every ``COMPACT_EVERY`` micro-batches
+the visited epochs so far are compacted into one folder, so the set each
+hop reads stays a few folders however long the crawl runs. Message ids are looked up whether or
 not they were visited; they are emitted only when some looked-up id lists
 them and they are not visited yet. An empty batch publishes nothing, so the
 loop goes idle once a hop finds no new id.
@@ -57,6 +59,8 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 ID_SCHEMA = T.StructType([T.StructField("id", T.StringType())])
+# Micro-batches between compactions of the visited set's epochs.
+COMPACT_EVERY = 100
 FRIENDS_SCHEMA = T.StructType([
     T.StructField("src", T.StringType()),
     T.StructField("dst", T.StringType()),
@@ -126,6 +130,8 @@ def crawl_micro_batch(state: CrawlState, batch: DataFrame, epoch: int) -> None:
     new = add_visited(listed, state.visited, epoch + 1)
     if not new.isEmpty():
         _publish(spark, state, new, epoch)
+    if (epoch + 1) % COMPACT_EVERY == 0:
+        state.visited.compact(spark, epoch + 1)
 
 
 def start_crawl(messages: DataFrame, edges: DataFrame, state_dir: str,

@@ -13,7 +13,10 @@ treats a folder as committed once its ``_SUCCESS`` marker exists:
   complete output mode whose every epoch holds the whole result.
 
 Listing the epoch folders is a metadata call on the driver, proportional to
-the number of epochs, never to the number of rows.
+the number of epochs, never to the number of rows. A long-running stream
+calls ``compact(upto)`` now and then: it writes the rows of every epoch up
+to ``upto`` as one folder, ``upto=<n>``, and later reads open that folder
+plus the epochs after it instead of every epoch since the start.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _PREFIX = "epoch="
+_COMPACT = "upto="
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -84,9 +88,37 @@ class EpochTable:
         df.write.parquet(target)
         return True
 
+    def compactions(self, spark: SparkSession) -> dict[int, str]:
+        """Committed compacted folders by the last epoch they hold."""
+        fs, hpath = hadoop_fs(spark, self.path)
+        if not fs.exists(hpath):
+            return {}
+        found: dict[int, str] = {}
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if (status.isDirectory() and name.startswith(_COMPACT)
+                    and fs.exists(status.getPath().suffix("/_SUCCESS"))):
+                found.setdefault(int(name[len(_COMPACT):].split(".")[0]), f"{self.path}/{name}")
+        return found
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the rows of every committed epoch up to ``upto`` as one folder."""
+        target = f"{self.path}/{_COMPACT}{upto:012d}"
+        if is_committed(spark, target):
+            return
+        fs, hpath = hadoop_fs(spark, target)
+        rows = self.read(spark, before=upto + 1)
+        if fs.exists(hpath):
+            target = f"{target}.{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(target)
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All committed epochs' rows, or those of epochs below ``before``."""
-        folders = [f for e, f in sorted(self.committed(spark).items()) if before is None or e < before]
+        usable = [u for u in self.compactions(spark) if before is None or u < before]
+        start = max(usable) if usable else None
+        folders = [self.compactions(spark)[start]] if start is not None else []
+        folders += [f for e, f in sorted(self.committed(spark).items())
+                    if (start is None or e > start) and (before is None or e < before)]
         if not folders:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*folders)

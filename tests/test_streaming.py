@@ -64,6 +64,23 @@ def test_epoch_table_skips_committed_epochs(spark, workdir):
     assert table.read_latest(spark).count() == 1
 
 
+def test_epoch_table_compaction_keeps_every_row(spark, workdir):
+    table = EpochTable(f"{workdir}/t", crawl.ID_SCHEMA)
+    for epoch in range(6):
+        table.write(spark.createDataFrame([(f"id{epoch}",)], "id string"), epoch)
+    table.compact(spark, 3)
+    table.compact(spark, 3)
+
+    def ids(df):
+        return sorted(r["id"] for r in df.collect())
+
+    assert ids(table.read(spark)) == [f"id{e}" for e in range(6)]
+    assert ids(table.read(spark, before=5)) == [f"id{e}" for e in range(5)]
+    assert ids(table.read(spark, before=3)) == [f"id{e}" for e in range(3)]
+    assert ids(table.read(spark, before=4)) == [f"id{e}" for e in range(4)]
+    assert len(table.compactions(spark)) == 1
+
+
 def closure(edges, start, saved):
     adj = {}
     for s, d in edges:
