@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from urllib.parse import quote
 
 import pytest
@@ -109,3 +111,57 @@ def test_fetch_latency_quantiles(spark):
         for p, v in ((0.5, r["p50_ms"]), (0.9, r["p90_ms"]), (0.99, r["p99_ms"])):
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(pos - p * n) for pos in positions) <= max(1.0, 0.01 * n)
+
+
+def _strict_json(text):
+    """Parse strict JSON (no repeated keys, no NaN or Infinity); None when invalid."""
+    def pairs(items):
+        keys = [k for k, _ in items]
+        if len(keys) != len(set(keys)):
+            raise ValueError("repeated key")
+        return dict(items)
+
+    def constant(name):
+        raise ValueError(name)
+
+    try:
+        return json.loads(text, object_pairs_hook=pairs, parse_constant=constant)
+    except ValueError:
+        return None
+
+
+def _as_text(value):
+    if isinstance(value, str):
+        return value
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (dict, list)):
+        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return str(value)
+
+
+def _walk(node, under_items, found):
+    children = node.items() if isinstance(node, dict) else enumerate(node) if isinstance(node, list) else ()
+    for key, child in children:
+        if under_items and child is not None:
+            found.append(_as_text(child))
+        if isinstance(child, (dict, list)):
+            _walk(child, isinstance(node, dict) and key == "items", found)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_find_items_matches_a_plain_walk(spark, folder):
+    tables_dir = tables(folder)
+    fetches = (jobs.responses(spark, tables_dir).dropDuplicates(["fetch_id"])
+               .where(F.col("status").between(200, 399) & F.col("body").isNotNull()
+                      & ~F.col("body").contains("error")).collect())
+    expected = []
+    for r in fetches:
+        parsed = _strict_json(r["body"])
+        if parsed is None:
+            continue
+        found = []
+        _walk(parsed, False, found)
+        expected += [(r["fetch_id"], r["user_id"], text) for text in found]
+    got = [(r["fetch_id"], r["src"], r["dst"]) for r in jobs.find_items(spark, tables_dir).collect()]
+    assert Counter(got) == Counter(expected)
