@@ -3,8 +3,8 @@
 A body is accepted as JSON only when it is strict JSON: white space around it
 is allowed, single quotes, trailing text and a key repeated within one object
 are not. Validity comes from the variant parser, which is strict about quotes
-and repeated keys; a guard on the closing bracket rejects text after a
-top-level object or array, which that parser would otherwise ignore.
+and repeated keys; a guard (see ``strict_variant``) rejects text after the
+first complete value, which that parser would otherwise ignore.
 
 List elements are read with the JSON reader into ``array<string>``: a string
 element gives its text, a number its digits (no 64-bit limit), an object or
@@ -21,6 +21,11 @@ from pyspark.sql import types as T
 
 # JSON white space.
 JSON_WHITESPACE = " \t\r\n"
+# A JSON string literal (possessive, so long strings do not recurse per character).
+STRING_LITERAL_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
+# A whole JSON scalar: number, true, false, null or one string literal.
+SCALAR_PATTERN = (r'\A(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|'
+                  + STRING_LITERAL_PATTERN + r')\z')
 
 # The one payload shape the crawl reads: {"response": {"items": [...]}}.
 ITEMS_SCHEMA = T.StructType([
@@ -39,17 +44,31 @@ def trimmed(body: Column) -> Column:
     return F.btrim(body, F.lit(JSON_WHITESPACE))
 
 
+def _bracket_count(text: Column) -> Column:
+    """Number of JSON brackets outside string literals."""
+    bare = F.regexp_replace(text, STRING_LITERAL_PATTERN, "")
+    return F.length(bare) - F.length(F.regexp_replace(bare, r"[\[\]{}]", ""))
+
+
 def strict_variant(body: Column) -> Column:
-    """The body parsed as a variant when it is strict JSON, else null."""
+    """The body parsed as a variant when it is strict JSON, else null.
+
+    The variant parser stops after the first complete value, so text after
+    it must be ruled out separately. For an object or array the body must end
+    with its closing bracket and hold exactly as many brackets (outside string
+    literals) as the parsed value written back out: any further value adds
+    brackets. A scalar body must match the scalar grammar as a whole.
+    """
     text = trimmed(body)
     first = F.substring(text, 1, 1)
     last = F.substring(text, -1, 1)
+    parsed = F.try_parse_json(body)
+    same_brackets = _bracket_count(text) == _bracket_count(F.to_json(parsed))
     closed = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .otherwise(F.lit(True))
+        F.when(first == "{", (last == "}") & same_brackets)
+        .when(first == "[", (last == "]") & same_brackets)
+        .otherwise(text.rlike(SCALAR_PATTERN))
     )
-    parsed = F.try_parse_json(body)
     return F.when(parsed.isNotNull() & closed, parsed)
 
 

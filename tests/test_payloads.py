@@ -158,3 +158,27 @@ def test_find_items_any_depth(spark, workdir):
         (3, '{"items":[6]}'), (3, "7"), (3, "6"),
         (4, "8"), (4, "8"),
     ])
+
+
+@pytest.mark.parametrize("body, strict", [
+    ('{"a":1} {"b":2}', False),
+    ('{"a":1}}', False),
+    ('[1] [2]', False),
+    ('{"a":1}]', False),
+    ("12 13", False),
+    ('"a" "b"', False),
+    (' {"a":1} ', True),
+    ('{"a":"}"}', True),
+    ('{"a":"\\"}{"}', True),
+    ('"x"', True),
+    ("-0.5e3", True),
+    ("true", True),
+    ('{"a":"' + "x" * 20000 + '"}', True),
+])
+def test_strict_json_rejects_text_after_the_first_value(spark, body, strict):
+    from pyspark.sql import functions as F
+
+    from friendwalk.functions import json_body as jb
+
+    got = spark.createDataFrame([(body,)], "body string").select(jb.is_strict_json(F.col("body"))).first()[0]
+    assert got is strict
