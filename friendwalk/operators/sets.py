@@ -53,6 +53,23 @@ def count_new(records: DataFrame, order: tuple[str, ...]) -> DataFrame:
             .select("topic_name", "n_records", F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new")))
 
 
+def new_ids_by_hour(records: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Per event-time hour (UTC) and topic: n_records, and n_new, the records that first introduced their id.
+
+    ``order`` must start with ``msg_ts`` and break all ties. The first record
+    of each id is found with a map-side combined ``min`` grouped by id, so a
+    hot id is never gathered in one task.
+    """
+    hour = F.date_trunc("hour", "msg_ts").alias("hour")
+    totals = records.groupBy(hour, "topic_name").agg(F.count(F.lit(1)).alias("n_records"))
+    firsts = (records.groupBy("id").agg(F.min(F.struct(*[F.col(c) for c in order])).alias("first"))
+              .select(F.col("first.msg_ts").alias("msg_ts"), F.col("first.topic_name").alias("topic_name")))
+    news = firsts.groupBy(hour, "topic_name").agg(F.count(F.lit(1)).alias("n_new"))
+    return (totals.join(news, ["hour", "topic_name"], "left")
+            .select("hour", "topic_name", "n_records",
+                    F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new")))
+
+
 def flag_new(records: DataFrame, order: tuple[str, ...], visited: DataFrame | None = None,
              visited_id: str = "user_id") -> DataFrame:
     """Every record with ``added``: 1 for the first record of an id not yet visited, else 0.

@@ -106,6 +106,11 @@ def count_new(spark, tables_dir):
     return sets.count_new(unique_decoded_records(spark, tables_dir), RECORD_ORDER)
 
 
+def new_ids_by_hour(spark, tables_dir):
+    """Records and first occurrences of ids per event-time hour and topic: the crawl's discovery rate."""
+    return sets.new_ids_by_hour(unique_decoded_records(spark, tables_dir), RECORD_ORDER)
+
+
 def flag_new(spark, tables_dir):
     return sets.flag_new(unique_decoded_records(spark, tables_dir), RECORD_ORDER,
                          visited=visited_ids(spark, tables_dir))

@@ -119,6 +119,11 @@ COUNT_NEW_SQL = _with(_RECORDS, _ORDERED_RECORDS) + """
 SELECT topic_name, count(*) AS n_records, count(*) FILTER (WHERE k = 1) AS n_new
 FROM ordered GROUP BY topic_name"""
 
+NEW_IDS_BY_HOUR_SQL = _with(_RECORDS, _ORDERED_RECORDS) + """
+SELECT date_trunc('hour', msg_ts) AS hour, topic_name, count(*) AS n_records,
+       count(*) FILTER (WHERE k = 1) AS n_new
+FROM ordered GROUP BY ALL"""
+
 FLAG_NEW_SQL = _with(_RECORDS, _ORDERED_RECORDS) + """
 SELECT topic_name, topic_partition, msg_offset, id,
        CASE WHEN k = 1 AND id NOT IN (SELECT user_id FROM visited_ids) THEN 1 ELSE 0 END AS added
