@@ -81,7 +81,8 @@ def edges_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edge_buckets(spark: SparkSession) -> int:
     """Buckets of the edge layout: at least 64, and one per shuffle partition on larger clusters,
     so writing the layout uses the whole cluster and a bucket stays a modest file."""
-    return max(MIN_EDGE_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", str(MIN_EDGE_BUCKETS))
+    return max(MIN_EDGE_BUCKETS, int(setting)) if setting.isdigit() else MIN_EDGE_BUCKETS
 
 
 def seeds(spark: SparkSession, tables_dir: str) -> DataFrame:

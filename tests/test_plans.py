@@ -21,7 +21,7 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize("name", [
     "extract_items", "response_outcomes", "in_degree", "mutual_pairs", "one_way_edges",
-    "count_new", "flag_new", "friend_list_history", "late_messages", "offset_gaps", "lookup_responses",
+    "count_new", "flag_new", "new_ids_by_hour", "friend_list_history", "late_messages", "offset_gaps", "lookup_responses",
 ])
 def test_no_python_or_cartesian(spark, name):
     text = plan(getattr(jobs, name)(spark, SF))
