@@ -364,23 +364,13 @@ def crawl_bfs_max_depth(spark, tables_dir):
 
 
 def crawl_bfs_resume(spark, tables_dir):
-    """Resume from the saved visited set and append the newly returned ids to a copy of it."""
+    """Resume from the saved visited set; the newly returned ids are appended to a copy of it."""
     saved = visited_ids(spark, tables_dir)
     visited_path = scratch_path(spark, "visited")
     saved.write.parquet(visited_path)
-    current = spark.read.schema(saved.schema).parquet(visited_path)
-    found = traversal.bfs(seeds(spark, tables_dir), edges_table(spark, tables_dir),
-                          scratch_path(spark, "bfs"), n_buckets=edge_buckets(spark),
-                          visited=current.select(F.col("user_id").alias("id")))
-    found = found.select("id", "depth")
-    last_batch = current.agg(F.max("batch_id")).first()[0]
-    batch = 0 if last_batch is None else last_batch + 1
-    appended = (found.where(F.col("depth") > 0)
-                .select(F.col("id").alias("user_id"), F.lit(batch).cast("bigint").alias("batch_id"),
-                        F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp").alias("added_at"),
-                        F.col("depth").cast("int")))
-    appended.write.mode("append").parquet(visited_path)
-    return found
+    return traversal.resume_crawl(seeds(spark, tables_dir), edges_table(spark, tables_dir), visited_path,
+                                  scratch_path(spark, "bfs"), _dt.datetime.now(_dt.timezone.utc),
+                                  n_buckets=edge_buckets(spark))
 
 
 def level_sizes(spark, tables_dir):

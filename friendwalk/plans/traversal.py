@@ -155,6 +155,30 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
     return _read_levels(spark, work_path, track_origin)
 
 
+def resume_crawl(seeds: DataFrame, edges: DataFrame, visited_path: str, work_path: str,
+                 added_at, n_buckets: int | None = None) -> DataFrame:
+    """Search from ``seeds`` past the visited table at ``visited_path``, then append to it.
+
+    The visited table has user_id, batch_id, added_at and depth. Visited ids
+    that are not seeds are neither returned nor expanded. Every returned id
+    that is not a seed is appended as one row of batch ``max(batch_id) + 1``
+    (0 for an empty table) with its depth and ``added_at``. Returns ``id, depth``.
+    """
+    spark = seeds.sparkSession
+    schema = "user_id string, batch_id bigint, added_at timestamp, depth int"
+    current = spark.read.schema(schema).parquet(visited_path)
+    found = bfs(seeds, edges, work_path, n_buckets=n_buckets,
+                visited=current.select(F.col("user_id").alias("id"))).select("id", "depth")
+    # One scalar: the last batch saved so far.
+    last_batch = current.agg(F.max("batch_id")).first()[0]
+    batch = 0 if last_batch is None else last_batch + 1
+    (found.where(F.col("depth") > 0)
+     .select(F.col("id").alias("user_id"), F.lit(batch).cast("bigint").alias("batch_id"),
+             F.lit(added_at).cast("timestamp").alias("added_at"), F.col("depth").cast("int"))
+     .write.mode("append").parquet(visited_path))
+    return found
+
+
 def level_sizes(reached: DataFrame) -> DataFrame:
     """Number of ids discovered at each depth."""
     return reached.groupBy("depth").agg(F.count(F.lit(1)).alias("n_ids"))

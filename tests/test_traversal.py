@@ -134,3 +134,22 @@ def test_reach_per_seed(spark, workdir, bucketed):
         depth = python_bfs(edges, [s])
         expected[s] = (len(depth), max(depth.values()))
     assert got == expected
+
+
+def test_resume_crawl_appends_new_ids(spark, workdir):
+    import datetime as dt
+
+    edges, seeds = random_graph(2)
+    saved_ids = sorted({d for _, d in edges})[::4]
+    when = dt.datetime(2026, 3, 9)
+    saved = spark.createDataFrame([(v, 3, when, 1) for v in saved_ids],
+                                  "user_id string, batch_id bigint, added_at timestamp, depth int")
+    saved.write.parquet(f"{workdir}/visited")
+    found = traversal.resume_crawl(seed_df(spark, seeds), edge_df(spark, edges), f"{workdir}/visited",
+                                   f"{workdir}/bfs", when)
+    expected = python_bfs(edges, seeds, visited=saved_ids)
+    assert {r["id"]: r["depth"] for r in found.collect()} == expected
+    rows = spark.read.parquet(f"{workdir}/visited").collect()
+    appended = {r["user_id"]: r["depth"] for r in rows if r["batch_id"] == 4}
+    assert appended == {i: d for i, d in expected.items() if d > 0}
+    assert len(rows) == len(saved_ids) + len(appended)
