@@ -40,12 +40,13 @@ def hashed_ngrams(text: str, hashes: dict) -> np.ndarray:
     words = _WORDS(text.encode("utf-8", "surrogatepass"))
     single = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     pairs = (single[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (single[1:] * np.uint64(0xC2B2AE3D27D4EB4F))
+    pairs[single[:-1] == single[1:]] = 1  # any word said twice in a row is the same feature
     both = np.concatenate([single, pairs * np.uint64(0xD6E8FEB86659FD93)]) >> np.uint64(64 - BITS)
     return np.unique(both.astype(np.uint32))
 
 
-def train_ftrl(rows: list[np.ndarray], labels: np.ndarray, *, epochs: int = 3, alpha: float = 0.5,
-               beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> tuple[np.ndarray, float]:
+def train_ftrl(rows: list[np.ndarray], labels: np.ndarray, *, epochs: int = 5, alpha: float = 2.0,
+               beta: float = 1.0, l1: float = 0.02, l2: float = 0.01) -> tuple[np.ndarray, float]:
     """Weights and bias after per-coordinate follow-the-regularised-leader updates.
 
     With no rows the weights are zero and every score is one half.
