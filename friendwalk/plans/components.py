@@ -9,8 +9,9 @@ the edges, so a hub with a huge degree is combined map-side and split by
 adaptive skew handling, never collected into one group.
 
 Edges are kept as (node, parent) pairs with parent < node. The rounds end
-when no parent is itself a node with a parent: every component is then a
-star around its smallest id.
+when every node has exactly one parent and no parent is itself a node: every
+component is then a star around its smallest id. Ids may be of any ordered
+type.
 """
 
 from __future__ import annotations
@@ -49,21 +50,22 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 
 def _converged(pairs: DataFrame) -> bool:
+    forks = pairs.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    if not forks.isEmpty():
+        return False
     parents = pairs.select(F.col("parent").alias("node")).distinct()
     return parents.join(pairs.select("node"), "node", "left_semi").isEmpty()
 
 
-def connected_components(edges: DataFrame, work_path: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, work_path: str) -> DataFrame:
     """One row per vertex (every src and dst): id and component, the smallest id of its component."""
     vertices = (edges.select(F.col("src").alias("id"))
                 .unionByName(edges.select(F.col("dst").alias("id"))).distinct())
     pairs = materialize(_undirected(edges), f"{work_path}/round=0")
-    for round_no in range(1, max_rounds + 1):
-        if _converged(pairs):
-            break
+    round_no = 0
+    while not _converged(pairs):
+        round_no += 1
         pairs = materialize(_small_star(_large_star(pairs)), f"{work_path}/round={round_no}")
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = pairs.select(F.col("node").alias("id"), F.col("parent").alias("component"))
     return (vertices.join(labels, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
