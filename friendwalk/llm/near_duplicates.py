@@ -96,8 +96,9 @@ def plan_parts(sample: np.ndarray, n_fingerprints: int, distance: int) -> list[P
 
     ``sample`` holds different fingerprints as rows of 64 bits. For each number
     of parts a dynamic programme shares out ``distance + 1`` over the parts,
-    where a threshold costs its probes and the candidates they are expected
-    to find, each of which is verified with one row per possible meeting value.
+    where a threshold costs its probes, which are shuffled twice, and the
+    candidates they are expected to find, each of which is verified with one
+    row per possible meeting value.
     """
     best: tuple[float, list[Part]] = (float("inf"), [])
     for n_parts in range(1, distance + 2):
@@ -110,7 +111,7 @@ def plan_parts(sample: np.ndarray, n_fingerprints: int, distance: int) -> list[P
                     for t in range(distance + 1)]
             by_chance = [sum(comb(len(bits), k) for k in range(t + 1)) / 2**len(bits) for t in range(distance + 1)]
             found = [min(1.0, n_fingerprints * max(x, y)) for x, y in zip(near, by_chance)]
-            costs.append([0.0] + [sum(comb(len(bits), k) for k in range(t + 1)) + found[t] * (BITS + 1)
+            costs.append([0.0] + [2 * sum(comb(len(bits), k) for k in range(t + 1)) + found[t] * (BITS + 1)
                                   for t in range(distance + 1)])
         # reached[s]: least cost of sharing out s, with the shares of the parts so far
         reached: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
