@@ -18,6 +18,9 @@ import base64
 import hashlib
 import heapq
 import json
+import math
+import struct
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -34,7 +37,7 @@ LETTER, NUMBER, OTHER, SPACE, JOINING, ALONE, SHORT, LONG, BREAK = range(9)
 # States: what is open after a character. FRESH: nothing; REST_1 and REST_2: letters left of a contraction.
 FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACES, JOINED, REST_1, REST_2 = range(8)
 
-_LONGEST = 1 << 17  # characters scanned at once; longer texts are scanned alone
+_LONGEST = 1 << 15  # characters scanned at once; longer texts are scanned alone
 
 
 def _automaton() -> tuple[np.ndarray, np.ndarray]:
@@ -55,10 +58,12 @@ def _automaton() -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
-def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The automaton's function monoid: start flags, the functions as rows, and their composition table.
+def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The automaton's function monoid, as flat tables for look-ups over arrays.
 
-    Function k < 9 is that of class k; ``table[f, g]`` is "first f, then g".
+    Returns whether a pre-token starts at ``class * 8 + state``, the state
+    that each function leads to from the start, the composition "first f, then
+    g" at ``f * n + g``, and the function of each class.
     """
     after, starts = _automaton()
     rows, number_of_class = [], []
@@ -84,25 +89,26 @@ def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     compose = np.zeros((len(rows), len(rows)), np.uint8)
     for (f, g), made in table.items():
         compose[f, g] = made
-    return starts, np.array(rows, np.uint8), compose, np.array(number_of_class, np.uint8)
+    return (starts.reshape(-1), np.array([row[FRESH] for row in rows], np.uint8), compose.reshape(-1),
+            np.array(number_of_class, np.uint8))
 
 
 def scan_functions(functions: np.ndarray, compose: np.ndarray) -> np.ndarray:
     """Composition of the functions up to and with each position, by a blocked scan."""
-    n, width = len(functions), 64
+    n, width, base = len(functions), 64, np.uint16(math.isqrt(len(compose)))
     if n <= width:
-        out = functions.copy()
+        out = functions.tolist()
         for k in range(1, n):
-            out[k] = compose[out[k - 1], out[k]]
-        return out
+            out[k] = int(compose[out[k - 1] * int(base) + out[k]])
+        return np.array(out, np.uint8)
     blocks = -(-n // width)
     padded = np.zeros(blocks * width, np.uint8)
     padded[:n] = functions
     grid = np.ascontiguousarray(padded.reshape(blocks, width).T)
     for k in range(1, width):
-        grid[k] = compose[grid[k - 1], grid[k]]
+        grid[k] = compose.take(grid[k - 1] * base + grid[k])
     carried = scan_functions(grid[-1], compose)
-    grid[:, 1:] = compose[carried[:-1], grid[:, 1:]]
+    grid[:, 1:] = compose.take(carried[:-1] * base + grid[:, 1:])
     return grid.T.reshape(-1)[:n]
 
 
@@ -122,7 +128,7 @@ def character_classes() -> np.ndarray:
 
 def token_starts(points: np.ndarray) -> np.ndarray:
     """Positions at which a pre-token (or a break) starts, for code points that end in a break."""
-    classes = character_classes()[points]
+    classes = character_classes().take(points)
     space = classes == SPACE
     following = np.append(classes[1:], BREAK)
     last = space & (following != SPACE) & (following != BREAK)
@@ -137,16 +143,14 @@ def token_starts(points: np.ndarray) -> np.ndarray:
             long |= (one == ord(pair[0])) & (two == ord(pair[1]))
         classes[marks[short]] = SHORT
         classes[marks[long]] = LONG
-    starts, rows, compose, number_of_class = _functions()
-    reached = rows[scan_functions(number_of_class[classes], compose), FRESH]
-    before = np.empty_like(reached)
-    before[0], before[1:] = FRESH, reached[:-1]
-    return np.flatnonzero(starts[classes, before])
+    starts, from_start, compose, number_of_class = _functions()
+    before = np.zeros_like(classes)  # the first character finds the state FRESH
+    before[1:] = from_start.take(scan_functions(number_of_class.take(classes), compose))[:-1]
+    return np.flatnonzero(starts.take(classes * np.uint8(8) + before))
 
 
-def split_texts(texts: list[str]) -> list[list[str]]:
-    """The pre-tokens of each text, in order; together they are the text."""
-    out: list[list[str]] = []
+def piece_bounds(texts: list[str]) -> Iterator[tuple[bytes, list[int]]]:
+    """Per text, the UTF-8 bytes of a string that holds it, and the byte offsets at which its pre-tokens start and end."""
     group: list[str] = []
     size = 0
     for text in [*texts, None]:
@@ -157,16 +161,20 @@ def split_texts(texts: list[str]) -> list[list[str]]:
             points[ends] = 0x110000
             starts = token_starts(points)
             at = np.searchsorted(starts, ends).tolist()
+            data = joined.encode("utf-8", "surrogatepass")
+            if len(data) > len(joined):
+                points[ends] = 0
+                widths = 1 + (points > 0x7F) + (points > 0x7FF).view(np.uint8) + (points > 0xFFFF)
+                starts = (np.cumsum(widths) - widths)[starts]
             bounds = starts.tolist()
             first = 0
             for last in at:
-                out.append([joined[a:b] for a, b in pairwise(bounds[first:last + 1])])
+                yield data, bounds[first:last + 1]
                 first = last + 1
             group, size = [], 0
         if text is not None:
             group.append(text)
             size += len(text) + 1
-    return out
 
 
 def _visible_bytes() -> list[str]:
@@ -197,13 +205,26 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one pre-token: the pair with the lowest rank merges first, the leftmost among equals.
-
-    A heap holds the mergeable pairs, so even a piece of a million bytes takes
-    time in proportion to its length times a logarithm.
-    """
+    """Ids of one pre-token: the pair with the lowest rank merges first, the leftmost among equals."""
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) > 300:
+        return _merge_long(piece, ranks)
+    rank, never = ranks.get, len(ranks) + 1_000_000
+    starts = list(range(len(piece) + 1))
+    pairs = [rank(piece[k:k + 2], never) for k in range(len(piece) - 1)]
+    while pairs and (least := min(pairs)) < never:
+        k = pairs.index(least)
+        del starts[k + 1], pairs[k]
+        if k < len(pairs):
+            pairs[k] = rank(piece[starts[k]:starts[k + 2]], never)
+        if k:
+            pairs[k - 1] = rank(piece[starts[k - 1]:starts[k + 1]], never)
+    return [ranks[piece[a:b]] for a, b in pairwise(starts)]
+
+
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for long pre-tokens: a heap keeps the time near proportional to their length."""
     ends = list(range(1, len(piece) + 1))  # end of the part that starts at each byte; 0: merged away
     before = list(range(-1, len(piece) - 1))
     heap = [(r, k, k + 2) for k in range(len(piece) - 1) if (r := ranks.get(piece[k:k + 2])) is not None]
@@ -229,24 +250,23 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PieceIds(dict):
-    """Ids of each pre-token as little-endian 32-bit bytes, remembered up to a bounded number."""
+    """Ids of each pre-token as little-endian 32-bit bytes; the first 300,000 short ones are remembered."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge_pairs(piece.encode("utf-8", "surrogatepass"), self.ranks), "<u4").tobytes()
-        if len(piece) < 100:
-            if len(self) >= 400_000:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = merge_pairs(piece, self.ranks)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < 300_000 and len(piece) < 50:
+            self[piece] = packed
+        return packed
 
 
 def encode_texts(texts: list[str], cache: PieceIds) -> list[bytes]:
     """Ids of each text, as little-endian 32-bit bytes."""
-    return [b"".join(map(cache.__getitem__, pieces)) for pieces in split_texts(texts)]
+    return [b"".join([cache[data[a:b]] for a, b in pairwise(bounds)]) for data, bounds in piece_bounds(texts)]
 
 
 def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:

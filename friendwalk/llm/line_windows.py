@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from friendwalk.llm.texts import sliced
 from friendwalk.session import materialize
 
 WINDOW = 3
@@ -51,7 +52,7 @@ def remove_lines(text: str, windows: list[int]) -> tuple[str, int]:
 def repeated_windows(documents: DataFrame, work_path: str) -> DataFrame:
     """``doc_id, text_crc, windows``: first lines of the windows that occur earlier in the table, per document."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             found = [window_hashes(t) for t in texts]
             counts = [len(f[0]) for f in found]
@@ -92,7 +93,7 @@ def remove_repeated_passages(documents: DataFrame, work_path: str) -> DataFrame:
     schema = T.StructType([*kept, T.StructField("n_removed_lines", T.LongType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             windows = batch.column(len(kept)).to_pylist()
             texts, removed = batch.column(at).to_pylist(), [0] * len(windows)
             for k, starts in enumerate(windows):

@@ -98,16 +98,19 @@ def plan_parts(sample: np.ndarray, n_fingerprints: int, distance: int) -> list[P
     of parts a dynamic programme shares out ``distance + 1`` over the parts,
     where a threshold costs its probes, which are shuffled twice, and the
     candidates they are expected to find, each of which is verified with one
-    row per possible meeting value.
+    row per possible meeting value. Sampled pairs that are close in all bits
+    count for no part, as every choice finds them.
     """
     best: tuple[float, list[Part]] = (float("inf"), [])
+    ones = sample.astype(np.int32)
+    unlike = ones.sum(1)[:, None] + ones.sum(1)[None] - 2 * ones @ ones.T > 4 * distance + 4
     for n_parts in range(1, distance + 2):
         parts = group_bits(sample, n_parts)
         costs = []
         for bits in parts:
             packed = sample[:, bits].astype(np.int32)
             apart = packed.sum(1)[:, None] + packed.sum(1)[None] - 2 * packed @ packed.T
-            near = [((apart <= t).sum() - len(sample)) / max(len(sample) * (len(sample) - 1), 1)
+            near = [((apart <= t) & unlike).sum() / max(len(sample) * (len(sample) - 1), 1)
                     for t in range(distance + 1)]
             by_chance = [sum(comb(len(bits), k) for k in range(t + 1)) / 2**len(bits) for t in range(distance + 1)]
             found = [min(1.0, n_fingerprints * max(x, y)) for x, y in zip(near, by_chance)]

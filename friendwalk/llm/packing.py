@@ -18,43 +18,43 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from friendwalk.llm.byte_pairs import PieceIds, encode_texts, load_ranks
-from friendwalk.llm.texts import with_text_columns
+from friendwalk.llm.byte_pairs import load_ranks
+from friendwalk.llm.texts import sliced, with_text_columns
 from friendwalk.session import materialize
 
+# How byte-level tokenizers split a text before they merge bytes.
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, source string, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def id_type(tokenizer: str, end_id: int) -> str:
+    """Smallest unsigned type that holds every id of the tokenizer: two bytes for most vocabularies."""
+    highest = max(end_id, *load_ranks(tokenizer).values(),
+                  *Tokenizer.from_file(tokenizer).get_added_tokens_decoder())
+    return "<u2" if highest < 1 << 16 else "<u4"
+
+
 def encode_documents(documents: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
-    """``doc_id, source, ids, n`` per document: ids as little-endian 32-bit bytes, closed by ``end_id``.
+    """``doc_id, source, ids, n`` per document: ids as little-endian bytes of their ``id_type``, closed by ``end_id``.
 
     ``tokenizer`` is the path of a byte-level ``.json`` tokenizer file. Its
     special tokens, written out in a text, become their own ids.
     """
-    end = int(end_id).to_bytes(4, "little")
+    kind = id_type(tokenizer, end_id)
 
     def make():
-        from tokenizers import Tokenizer
-
-        cache = PieceIds(load_ranks(tokenizer))
-        special = {t.content: k.to_bytes(4, "little")
-                   for k, t in Tokenizer.from_file(tokenizer).get_added_tokens_decoder().items()}
-
-        def with_specials(text: str) -> bytes:
-            for mark, spelled in special.items():
-                if mark in text:
-                    return spelled.join(map(with_specials, text.split(mark)))
-            return encode_texts([text], cache)[0] if text else b""
+        special = {t.content: k for k, t in Tokenizer.from_file(tokenizer).get_added_tokens_decoder().items()}
+        encoding = tiktoken.Encoding("documents", pat_str=BYTE_PATTERN, mergeable_ranks=load_ranks(tokenizer),
+                                     special_tokens=special)
 
         def compute(texts: list[str]) -> list:
-            ids = encode_texts(texts, cache)
-            for k, text in enumerate(texts):
-                if any(mark in text for mark in special):
-                    ids[k] = with_specials(text)
-            return [[x + end for x in ids], [len(x) // 4 + 1 for x in ids]]
+            ids = [np.append(encoding.encode_to_numpy(t, allowed_special="all"), end_id).astype(kind) for t in texts]
+            return [[x.tobytes() for x in ids], [len(x) for x in ids]]
         return compute
 
     return with_text_columns(documents.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source")),
@@ -88,7 +88,7 @@ def fill_windows(queues: dict[str, deque], shares: dict[str, float], credit: dic
         k = int(owed.argmax())
         doc_id, ids, start = queues[names[k]][0]
         size = min(turn, len(ids) - start, window - offset)
-        yield doc_id, names[k], start, ids[start:start + size].tobytes(), len(ids), number, offset
+        yield doc_id, names[k], start, ids[start:start + size].astype("<u4").tobytes(), len(ids), number, offset
         owed += share * size
         owed[k] -= size
         offset += size
@@ -104,7 +104,8 @@ def fill_windows(queues: dict[str, deque], shares: dict[str, float], credit: dic
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, work_path: str, *, window: int = 2048, turn: int = 512,
-                   lane_tokens: int = 1_000_000, shares: DataFrame | None = None) -> DataFrame:
+                   lane_tokens: int = 1_000_000, end_id: int = 1,
+                   shares: DataFrame | None = None) -> DataFrame:
     """Pieces of documents, laid end to end in windows of ``window`` tokens.
 
     Returns ``doc_id, source, start, ids, doc_tokens, sequence_id, offset``
@@ -113,7 +114,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, work_path: str, *, wind
     share``) sets the mixture; by default it is that of the documents. Null
     texts and empty ones are one closing token; null sources are one source.
     """
-    encoded = materialize(encode_documents(documents, tokenizer), f"{work_path}/encoded")
+    encoded = materialize(encode_documents(documents, tokenizer, end_id), f"{work_path}/encoded")
     total = encoded.agg(F.sum("n")).first()[0] or 0
     n_lanes = max(1, round(total / lane_tokens))
     dealt = encoded.withColumn("lane", F.pmod(F.xxhash64("doc_id", "n"), F.lit(n_lanes)))
@@ -127,6 +128,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, work_path: str, *, wind
                                      nothing.cast("binary").alias("ids"), "share", "credit"))
             .repartition("lane").sortWithinPartitions("lane", F.xxhash64("doc_id"), "doc_id"))
 
+    kind = id_type(tokenizer, end_id)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(lane: int) -> Iterator[pa.RecordBatch]:
             pieces = []
@@ -139,7 +142,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, work_path: str, *, wind
                 yield record(pieces)
 
         current, queues, share, credit = None, {}, {}, {}
-        for batch in batches:
+        for batch in sliced(batches):
             for lane, source, doc_id, ids, part, owes in zip(*(c.to_pylist() for c in batch.columns)):
                 if lane != current:
                     if current is not None:
@@ -148,7 +151,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, work_path: str, *, wind
                 if ids is None:
                     share[source], credit[source] = part, owes
                 else:
-                    queues.setdefault(source, deque()).append((doc_id, np.frombuffer(ids, "<u4"), 0))
+                    queues.setdefault(source, deque()).append((doc_id, np.frombuffer(ids, kind), 0))
         if current is not None:
             yield from packed(current)
 

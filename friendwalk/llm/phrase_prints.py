@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendwalk.llm.texts import range_of
+from friendwalk.llm.texts import range_of, sliced
 
 LEVELS = 3
 SLOTS = 128
@@ -130,7 +130,7 @@ def with_next_text(documents: DataFrame, compute, fields: str, n_ranges: int = 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None  # the row whose next text has not come yet
-        for batch in batches:
+        for batch in sliced(batches):
             ids_out, texts, following = [], [], []
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if waiting and waiting[2] == row[2]:

@@ -58,7 +58,7 @@ def with_text_columns(df: DataFrame, fields: str, make: Callable[[], Callable[[l
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [t or "" for t in batch.column(0).to_pylist()]
             values = compute(texts)
             arrays = batch.columns[1:] + [
@@ -68,6 +68,13 @@ def with_text_columns(df: DataFrame, fields: str, make: Callable[[], Callable[[l
     return rows.mapInArrow(run, schema)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int,
                     folds: int = 4, held_out_fold: int = 2) -> DataFrame:
     """``text`` and ``label`` of at most ``max_rows`` labelled documents outside the held-out fold.
