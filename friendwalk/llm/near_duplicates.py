@@ -185,11 +185,13 @@ def verify(candidates: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, work_path: str, *, shingle_words: int = 3, max_distance: int = 2,
-                          sample_size: int = 2_000) -> DataFrame:
+                          sample_size: int = 2_000, planned_size: int = 100_000_000) -> DataFrame:
     """``doc_id, fingerprint, component_id`` per row of ``documents``.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits (0 to
     3) link; ``component_id`` is the smallest doc_id reachable over links.
+    The parts are chosen for at least ``planned_size`` fingerprints, so that the
+    work per document is the same for smaller tables.
     Equal fingerprints always link, also those of texts without words. Rows
     with a null doc_id get the smallest other id of their component, or null.
     """
@@ -200,7 +202,8 @@ def near_duplicate_groups(documents: DataFrame, work_path: str, *, shingle_words
     classes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{work_path}/classes")
     rows = classes.orderBy(F.xxhash64("fingerprint")).limit(sample_size).select("fingerprint").collect()
     sample = np.array([r[0] for r in rows], "<i8").view(np.uint8).reshape(-1, 8)
-    parts = plan_parts(np.unpackbits(sample, axis=1, bitorder="little"), classes.count(), max_distance)
+    parts = plan_parts(np.unpackbits(sample, axis=1, bitorder="little"), max(classes.count(), planned_size),
+                       max_distance)
     links = verify(probe(classes.select("fingerprint"), parts), max_distance)
     groups = connected_components(materialize(links, f"{work_path}/links"), f"{work_path}/components")
     roots = (classes.join(groups, classes["fingerprint"] == groups["id"], "left")
