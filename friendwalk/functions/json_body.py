@@ -27,6 +27,14 @@ STRING_LITERAL_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 SCALAR_PATTERN = (r'\A(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|'
                   + STRING_LITERAL_PATTERN + r')\z')
 
+# A bare number after anything that holds none; string literals are stepped over whole.
+NUMBER_PATTERN = r'\G((?:[^"0-9-]++|' + STRING_LITERAL_PATTERN + r')*+)(-?[0-9][0-9.eE+-]*+)'
+# Two private-use characters, which no real body holds, in front of a number kept as text.
+NUMBER_MARK = "\ue000\ue001"
+# Sizes from which the variant parser may reject valid JSON.
+PARSER_BYTES = 16 << 20
+PARSER_NESTING = 900
+
 # The one payload shape the crawl reads: {"response": {"items": [...]}}.
 ITEMS_SCHEMA = T.StructType([
     T.StructField("response", T.StructType([
@@ -34,9 +42,8 @@ ITEMS_SCHEMA = T.StructType([
     ])),
 ])
 
-# Variant types of a whole number: integer types, and decimals of scale 0.
-_INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_WHOLE_DECIMAL_PATTERN = r"\ADECIMAL\([0-9]+,0\)\z"
+# Variant types of a number; 2.0 and 2e0 are as whole as 2.
+_NUMBER_TYPES = r"\A(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)\z"
 
 
 def trimmed(body: Column) -> Column:
@@ -72,9 +79,38 @@ def strict_variant(body: Column) -> Column:
     return F.when(parsed.isNotNull() & closed, parsed)
 
 
-def is_strict_json(body: Column) -> Column:
-    """True when the body is strict JSON; false for null, empty or malformed text."""
-    return F.coalesce(strict_variant(body).isNotNull(), F.lit(False))
+def _may_exceed_parser(body: Column) -> Column:
+    """Whether the variant parser may have given up on a body for its size or nesting, not its form."""
+    opening = F.length(body) - F.length(F.translate(body, "[{", ""))
+    return (F.octet_length(body) > PARSER_BYTES) | (opening >= PARSER_NESTING)
+
+
+def is_strict_json(body: Column, fetch_id: Column | None = None) -> Column:
+    """True when the body is strict JSON; false for null, empty or malformed text.
+
+    A body beyond the parser's limits that does not parse cannot be judged:
+    the query fails and names its ``fetch_id`` rather than call it malformed.
+    """
+    name = F.lit("?") if fetch_id is None else fetch_id.cast("string")
+    message = F.concat(F.lit("response body is beyond the JSON parser's limits, fetch_id "), name)
+    return (F.when(strict_variant(body).isNotNull(), True)
+            .when(F.try_parse_json(body).isNull() & _may_exceed_parser(body), F.raise_error(message).cast("boolean"))
+            .otherwise(False))
+
+
+def mark_numbers(body: Column) -> Column:
+    """Strict JSON with every bare number as a marked string, so that readers keep its digits as written.
+
+    Only bodies with a fraction or an exponent need it; others stay as they are.
+    """
+    marked = F.regexp_replace(body, NUMBER_PATTERN, f'$1"{NUMBER_MARK}$2"')
+    return F.when(body.rlike("[0-9][.eE]"), marked).otherwise(body)
+
+
+def unmark_numbers(text: Column) -> Column:
+    """The text of a JSON element with the numbers of ``mark_numbers`` as they were written."""
+    bare = F.regexp_replace(F.regexp_replace(text, f'"{NUMBER_MARK}([^"]*)"', "$1"), f"^{NUMBER_MARK}", "")
+    return F.when(text.contains(NUMBER_MARK), bare).otherwise(text)
 
 
 def is_object_text(body: Column) -> Column:
@@ -88,15 +124,16 @@ def response_items(body: Column, valid: Column) -> Column:
     ``valid`` is the strict-JSON flag of the same body; invalid bodies give
     null even when a lenient reader could extract something from them.
     """
-    parsed = F.from_json(body, ITEMS_SCHEMA)
-    return F.when(valid, parsed.getField("response").getField("items"))
+    items = F.from_json(mark_numbers(body), ITEMS_SCHEMA).getField("response").getField("items")
+    return F.when(valid, F.transform(items, unmark_numbers))
 
 
 def declared_count(variant: Column) -> Column:
     """Member count of top-level member response when it is a whole 64-bit number, else null."""
     path = "$.response.count"
     kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    whole = kind.isin(*_INTEGER_VARIANT_TYPES) | kind.rlike(_WHOLE_DECIMAL_PATTERN)
+    number = F.try_variant_get(variant, path, "decimal(38,10)")
+    whole = kind.rlike(_NUMBER_TYPES) & (number == F.floor(number))
     return F.when(whole, F.try_variant_get(variant, path, "bigint"))
 
 

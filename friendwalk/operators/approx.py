@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from friendwalk.functions.times import utc_hour
+
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
@@ -24,7 +26,7 @@ def approx_distinct(ids: DataFrame, column: str = "id", rsd: float = 0.005) -> D
 def approx_distinct_per_hour(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null record values per event-time hour (UTC)."""
     records = messages.where(F.col("msg_value").isNotNull())
-    return (records.groupBy(F.date_trunc("hour", "msg_ts").alias("hour"))
+    return (records.groupBy(utc_hour(F.col("msg_ts")).alias("hour"))
             .agg(F.approx_count_distinct("msg_value", rsd).cast("double").alias("n_approx")))
 
 
@@ -61,7 +63,7 @@ def latency_quantiles_by_hour(fetches: DataFrame, accuracy: int = 10_000) -> Dat
     timed = fetches.where(F.col("status").isNotNull() & F.col("elapsed_ms").isNotNull())
     status_class = F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx"))
     q = F.percentile_approx("elapsed_ms", list(LATENCY_QUANTILES), accuracy)
-    return (timed.groupBy(F.date_trunc("hour", "fetched_at").alias("hour"), status_class.alias("status_class"))
+    return (timed.groupBy(utc_hour(F.col("fetched_at")).alias("hour"), status_class.alias("status_class"))
             .agg(F.count(F.lit(1)).alias("n_fetches"), q.alias("q"))
             .select("hour", "status_class", "n_fetches",
                     *[F.col("q")[i].cast("int").alias(f"p{int(p * 100)}_ms") for i, p in enumerate(LATENCY_QUANTILES)]))

@@ -72,10 +72,10 @@ def find_items(bodies: DataFrame, work_path: str) -> DataFrame:
     nested inside other matches count too. ``work_path`` is a fresh folder in
     the shared file system for the per-level tables.
     """
-    valid = bodies.where(jb.is_strict_json(F.col("body")))
+    valid = bodies.where(jb.is_strict_json(F.col("body"), F.col("fetch_id")))
     first = F.substring(jb.trimmed(F.col("body")), 1, 1)
     nodes = valid.select(
-        "fetch_id", F.col("user_id").alias("src"), F.col("body").alias("text"),
+        "fetch_id", F.col("user_id").alias("src"), jb.mark_numbers(F.col("body")).alias("text"),
         F.when(first == "{", F.lit("object")).when(first == "[", F.lit("array"))
         .otherwise(F.lit("scalar")).alias("kind"),
         F.lit(False).alias("under_items"),
@@ -87,7 +87,7 @@ def find_items(bodies: DataFrame, work_path: str) -> DataFrame:
     while not nodes.isEmpty():
         children = materialize(_children(nodes), f"{work_path}/children/level={level}")
         found.append(children.where(F.col("under_items") & F.col("text").isNotNull())
-                     .select("fetch_id", "src", F.col("text").alias("dst")))
+                     .select("fetch_id", "src", jb.unmark_numbers(F.col("text")).alias("dst")))
         level += 1
         nodes = materialize(
             children.where(F.col("kind").isin("object", "array"))

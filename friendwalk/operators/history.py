@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from friendwalk.functions.times import utc_day, utc_hour
+
 from friendwalk.functions import json_body as jb
 from friendwalk.sources import snapshots
 
@@ -65,7 +67,7 @@ def friend_list_changes(lists: DataFrame, keep_fetched_at: bool = False) -> Data
 def edge_churn_by_day(lists: DataFrame) -> DataFrame:
     """Daily counts of added and removed edges, dated by the newer fetch (UTC)."""
     changes = friend_list_changes(lists, keep_fetched_at=True)
-    return (changes.groupBy(F.to_date("fetched_at").alias("day"), "change")
+    return (changes.groupBy(utc_day(F.col("fetched_at")).alias("day"), "change")
             .agg(F.count(F.lit(1)).alias("n_changes")))
 
 
@@ -133,5 +135,5 @@ def duplicate_captures(responses: DataFrame) -> DataFrame:
 
 def outcome_counts_by_hour(outcomes: DataFrame) -> DataFrame:
     """Per fetch hour (UTC) and outcome: number of fetches and of distinct users."""
-    return (outcomes.groupBy(F.date_trunc("hour", "fetched_at").alias("hour"), "outcome")
+    return (outcomes.groupBy(utc_hour(F.col("fetched_at")).alias("hour"), "outcome")
             .agg(F.count(F.lit(1)).alias("n_fetches"), F.count_distinct("user_id").alias("n_users")))

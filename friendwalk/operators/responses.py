@@ -50,25 +50,27 @@ def filter_errors_field(responses: DataFrame) -> DataFrame:
 
 def with_items(responses: DataFrame) -> DataFrame:
     """Add ``valid`` (strict JSON) and ``items`` (the list at response.items) columns."""
-    valid = jb.is_strict_json(F.col("body"))
+    valid = jb.is_strict_json(F.col("body"), F.col("fetch_id"))
     return (responses.withColumn("valid", valid)
             .withColumn("items", jb.response_items(F.col("body"), F.col("valid"))))
 
 
-def extract_items(responses: DataFrame, keep_columns: tuple[str, ...] = ()) -> DataFrame:
+def extract_items(responses: DataFrame, keep_columns: tuple[str, ...] = (), unique: bool = True) -> DataFrame:
     """Accepted-looking fetches with their friend list: fetch_id, user_id, items.
 
     Input fetches are collapsed per fetch_id and filtered by status and by the
     error substring; ``items`` is null when the body is not strict JSON or has
     no array at response.items. ``keep_columns`` carries extra input columns.
+    Bodies are filtered and parsed before copies are collapsed, so they cross
+    no shuffle; ``unique=False`` keeps the copies.
     """
-    kept = filter_errors(filter_status(unique_fetches(responses)))
-    return with_items(kept).select("fetch_id", "user_id", "items", *keep_columns)
+    lists = with_items(filter_errors(filter_status(responses))).select("fetch_id", "user_id", "items", *keep_columns)
+    return unique_fetches(lists) if unique else lists
 
 
-def accepted_lists(responses: DataFrame, keep_columns: tuple[str, ...] = ()) -> DataFrame:
+def accepted_lists(responses: DataFrame, keep_columns: tuple[str, ...] = (), unique: bool = True) -> DataFrame:
     """The rows of ``extract_items`` whose items is not null."""
-    return extract_items(responses, keep_columns).where(F.col("items").isNotNull())
+    return extract_items(responses, keep_columns, unique).where(F.col("items").isNotNull())
 
 
 def response_outcomes(responses: DataFrame, keep_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -78,20 +80,20 @@ def response_outcomes(responses: DataFrame, keep_columns: tuple[str, ...] = ())
     ``functions.json_body.fetch_outcome``); n_items is the list length, null
     elements included, for accepted fetches only.
     """
-    parsed = with_items(unique_fetches(responses))
     outcome = jb.fetch_outcome(F.col("status"), F.col("body"), F.col("valid"), F.col("items"))
-    return (parsed.withColumn("outcome", outcome)
-            .select("fetch_id", "user_id", "status", "outcome",
-                    F.when(F.col("outcome") == "accepted", F.size("items")).alias("n_items"),
-                    *keep_columns))
+    return unique_fetches(
+        with_items(responses).withColumn("outcome", outcome)
+        .select("fetch_id", "user_id", "status", "outcome",
+                F.when(F.col("outcome") == "accepted", F.size("items")).alias("n_items"),
+                *keep_columns))
 
 
 def declared_count_mismatch(responses: DataFrame) -> DataFrame:
     """Accepted lists whose declared count is missing or differs from the list length."""
-    lists = accepted_lists(responses, keep_columns=("body",))
+    lists = accepted_lists(responses, keep_columns=("body",), unique=False)
     declared = jb.declared_count(jb.strict_variant(F.col("body")))
-    return (lists.select("fetch_id", "user_id", declared.alias("declared"),
-                         F.size("items").alias("n_items"))
+    return (unique_fetches(lists.select("fetch_id", "user_id", declared.alias("declared"),
+                                        F.size("items").alias("n_items")))
             .where(F.col("declared").isNull() | (F.col("declared") != F.col("n_items"))))
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from friendwalk.functions.times import utc_hour
+
 from friendwalk.sources.topic import RECORD_KEYS
 
 
@@ -60,7 +62,7 @@ def new_ids_by_hour(records: DataFrame, order: tuple[str, ...]) -> DataFrame:
     of each id is found with a map-side combined ``min`` grouped by id, so a
     hot id is never gathered in one task.
     """
-    hour = F.date_trunc("hour", "msg_ts").alias("hour")
+    hour = utc_hour(F.col("msg_ts")).alias("hour")
     totals = records.groupBy(hour, "topic_name").agg(F.count(F.lit(1)).alias("n_records"))
     firsts = (records.groupBy("id").agg(F.min(F.struct(*[F.col(c) for c in order])).alias("first"))
               .select(F.col("first.msg_ts").alias("msg_ts"), F.col("first.topic_name").alias("topic_name")))

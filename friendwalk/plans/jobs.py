@@ -74,7 +74,8 @@ def edges_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     The edges are laid out by a hash bucket of ``src``, so searches that
     join a small frontier read only the buckets it touches.
     """
-    built = edge_ops.build_edges(accepted(spark, tables_dir))
+    # Copies of a fetch list the same ids, so only the edges need to be made distinct.
+    built = edge_ops.build_edges(resp.accepted_lists(responses(spark, tables_dir), unique=False))
     return traversal.bucket_edges(built, scratch_path(spark, "edges"), edge_buckets(spark))
 
 
@@ -213,7 +214,7 @@ def extract_items(spark, tables_dir):
 
 
 def find_items(spark, tables_dir):
-    bodies = resp.filter_errors(resp.filter_status(resp.unique_fetches(responses(spark, tables_dir))))
+    bodies = resp.unique_fetches(resp.filter_errors(resp.filter_status(responses(spark, tables_dir))))
     return find_items_walk(bodies.select("fetch_id", "user_id", "body"), scratch_path(spark, "find-items"))
 
 

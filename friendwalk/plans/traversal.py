@@ -103,7 +103,7 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
     max_depth: ids beyond this many edges are not searched.
     track_origin: also return ``parent`` and ``seed`` per id.
     n_buckets: the bucket count the edges were written with, when they
-             carry ``bucket``; read from the edges when not given.
+             carry ``bucket``; without it every hop reads all edges.
 
     Returns ``id, depth`` (and ``parent, seed``) read from the table at
     ``work_path`` (one partition per depth).
@@ -111,9 +111,6 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
     spark = seeds.sparkSession
     if "bucket" not in edges.columns:
         n_buckets = None
-    elif n_buckets is None:
-        # One scalar from the file listing: how many buckets the edges use.
-        n_buckets = int(edges.agg(F.max("bucket")).first()[0] or 0) + 1
     start = seeds.where(F.col("id").isNotNull()).select("id").distinct()
     if track_origin:
         start = start.select("id", F.lit(None).cast("string").alias("parent"), F.col("id").alias("seed"))

@@ -83,10 +83,14 @@ def stream_path(path: str) -> str:
     return path
 
 
+# Age at which a file stream ignores files that turn up late; Spark's own limit of a week would lose them.
+MAX_FILE_AGE = "36500d"
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one of the crawl's tables as a file stream with its explicit schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(table_path(tables_dir, name)))

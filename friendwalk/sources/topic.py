@@ -50,12 +50,14 @@ def read_ids(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
     reads captured records with the explicit record schema from ``path``.
     ``keep`` carries record columns such as the record key along with ``id``.
     """
-    from friendwalk.sources.tables import ID_MESSAGES
+    from friendwalk.sources.tables import ID_MESSAGES, MAX_FILE_AGE
 
     reader = spark.readStream if streaming else spark.read
     if fmt == "kafka":
         records = from_kafka(reader.format("kafka").options(**options).load())
     else:
+        if streaming:
+            options.setdefault("maxFileAge", MAX_FILE_AGE)
         records = reader.schema(ID_MESSAGES).format(fmt).options(**options).load(path)
     return decode_ids(records, keep=keep)
 

@@ -10,10 +10,10 @@ storage. Under one state folder the crawl keeps:
 ``visited/``             the durable visited set: the ids saved by earlier
                          runs, then the ids each micro-batch emitted, as an
                          epoch table (one committed folder per epoch).
-``friends/``             the friend lookup table (user, friend), written
-                         once per state folder, partitioned by a hash bucket
-                         of the user so a micro-batch reads only the buckets
-                         of its ids.
+``friends-<n>/``         the friend lookup table (user, friend), written
+                         once per state folder, partitioned by one of n hash
+                         buckets of the user so a micro-batch reads only the
+                         buckets of its ids. A restart takes n from the name.
 ``checkpoint/``          the streaming checkpoint (source offsets).
 ``staging/``             records written before they are published.
 
@@ -24,7 +24,9 @@ Micro-batch ``b`` (``foreachBatch``):
    ``new = friends(distinct ids of the batch) - visited(epochs before b)``
    and write it as that visited epoch; then read it back.
 3. If ``new`` is not empty, write it as records to a staging folder and
-   rename that folder to ``frontier/batch-<b>``. The rename is the commit.
+   rename that folder to ``frontier/batch-<b>``. The rename is the commit,
+   so the state folder must lie in a file system that renames folders
+   atomically (HDFS, a local disk; not a plain object store).
 
 A replayed batch therefore neither emits an id twice nor loses one, and a
 restart resumes from the checkpoint. Every ``COMPACT_EVERY`` micro-batches
@@ -52,6 +54,7 @@ from pyspark.sql.streaming import StreamingQuery
 from friendwalk.operators.visited import add_visited
 from friendwalk.plans.traversal import frontier_buckets, id_bucket
 from friendwalk.sources import topic
+from friendwalk.sources.tables import MAX_FILE_AGE
 from friendwalk.streaming.epochs import EpochTable, ensure_dir, hadoop_fs, is_committed
 
 RECORD_SCHEMA = T.StructType([
@@ -76,12 +79,17 @@ class CrawlState:
         self.n_buckets = n_buckets
         self.frontier = f"{self.root}/frontier"
         self.staging = f"{self.root}/staging"
-        self.friends = f"{self.root}/friends"
+        self.friends = f"{self.root}/friends-{n_buckets}"
         self.checkpoint = f"{self.root}/checkpoint"
         self.visited = EpochTable(f"{self.root}/visited", ID_SCHEMA)
 
     def prepare(self, spark: SparkSession, edges: DataFrame, visited_ids: DataFrame | None) -> None:
         """Write the friend lookup table and the initial visited set, once per state folder."""
+        fs, root = hadoop_fs(spark, self.root)
+        for status in fs.listStatus(root) if fs.exists(root) else []:
+            name = status.getPath().getName()
+            if name.startswith("friends-") and is_committed(spark, f"{self.root}/{name}"):
+                self.friends, self.n_buckets = f"{self.root}/{name}", int(name.removeprefix("friends-"))
         if not is_committed(spark, self.friends):
             (edges.select("src", "dst", id_bucket(F.col("src"), self.n_buckets).alias("bucket"))
              .repartition("bucket")
@@ -97,12 +105,15 @@ class CrawlState:
 
     def emitted(self, spark: SparkSession) -> DataFrame:
         """Every id the crawl has emitted, read back from the published records."""
+        fs, batches = hadoop_fs(spark, f"{self.frontier}/batch-*")
+        if not fs.globStatus(batches):
+            return spark.createDataFrame([], ID_SCHEMA)
         records = spark.read.schema(RECORD_SCHEMA).parquet(f"{self.frontier}/batch-*")
         return topic.decode_ids(records, value="value")
 
     def frontier_stream(self, spark: SparkSession) -> DataFrame:
         """The published records as a stream of ids."""
-        records = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{self.frontier}/batch-*")
+        records = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(f"{self.frontier}/batch-*")
         return topic.decode_ids(records, value="value")
 
 

@@ -80,7 +80,7 @@ class EpochTable:
         """Write ``df`` as epoch ``epoch`` unless that epoch is committed; True when written."""
         spark = df.sparkSession
         target = self._folder(epoch)
-        if is_committed(spark, target):
+        if epoch in self.committed(spark):
             return False
         fs, hpath = hadoop_fs(spark, target)
         if fs.exists(hpath):
