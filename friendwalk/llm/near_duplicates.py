@@ -157,7 +157,8 @@ def probe(fingerprints: DataFrame, parts: list[Part]) -> DataFrame:
     shared = (buckets.groupBy("part", "value")
               .agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"), F.max("own").alias("own"))
               .where(F.col("own") & (F.col("a") < F.col("b"))).select("part", "value"))
-    return buckets.join(shared, ["part", "value"], "left_semi").select("fingerprint").distinct()
+    # The shared buckets grow with the table, so they are never broadcast.
+    return buckets.join(shared.hint("merge"), ["part", "value"], "left_semi").select("fingerprint").distinct()
 
 
 def verify(candidates: DataFrame, distance: int) -> DataFrame:
