@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from friendwalk.llm.jobs import packing_report
 from friendwalk.llm.line_windows import remove_repeated_passages
-from friendwalk.llm.near_duplicates import near_duplicate_groups
+from friendwalk.llm.near_duplicates import keep_one_of_each_group
 from friendwalk.llm.packing import pack_documents
 from friendwalk.llm.personal_data import redact
 from friendwalk.llm.quality_words import fit_quality_words, score_quality
@@ -33,11 +33,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return remove_repeated_passages(docs, scratch_path(spark, "line-windows")).select(docs.columns)
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicate_groups(docs, scratch_path(spark, "simhash"), shingle_words=3, max_distance=2)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return keep_one_of_each_group(docs, scratch_path(spark, "simhash"), shingle_words=3, max_distance=2)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +51,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("line_dedup", drop_repeated_passages),
-    ("near_duplicates", keep_one_of_each_group),
+    ("near_duplicates", drop_near_duplicates),
     ("personal_data", mask_personal_data),
     ("packing", pack_sequences),
 ]

@@ -1,7 +1,8 @@
 """Removal of passages that repeat an earlier one, by windows of three lines.
 
-Every three consecutive lines of a text are hashed together. A window that
-occurs more than once in the whole table is kept where it occurs first, by
+Every three consecutive lines of a text are hashed together; one or two lines
+that hold 50 words or more are a passage too, and form a window of their own.
+A window that occurs more than once in the whole table is kept where it occurs first, by
 doc_id and line, and its lines are removed everywhere else; overlapping
 windows merge into one removed passage. The first occurrence of any line is
 never removed, so no content is lost.
@@ -26,31 +27,38 @@ from friendwalk.llm.texts import sliced
 from friendwalk.session import materialize
 
 WINDOW = 3
+LONG_WORDS = 50  # fewer lines than a window are a passage if they hold so many words
 
 
-def window_hashes(text: str) -> tuple[list[int], list[int], list[int]]:
-    """First line number of each window, and its 128-bit hash as two signed longs."""
+def windows_of(words: list[int]) -> list[tuple[int, int]]:
+    """Place and number of lines of each window, given the words of every line that has any."""
+    return [(k, n) for k in range(len(words)) for n in range(1, min(WINDOW, len(words) - k) + 1)
+            if n == WINDOW or sum(words[k:k + n]) >= LONG_WORDS]
+
+
+def window_hashes(text: str) -> tuple[list[int], list[int], list[int], list[int]]:
+    """First line number of each window, its number of lines, and its 128-bit hash as two signed longs."""
     lines = text.encode("utf-8", "surrogatepass").split(b"\n")
-    used = [k for k, line in enumerate(lines) if line.strip()]
-    if len(used) < WINDOW:
-        return [], [], []
+    words = [len(line.split()) for line in lines]
+    used = [k for k, n in enumerate(words) if n]
+    windows = windows_of([words[k] for k in used])
     hashes = [xxhash.xxh3_128_digest(lines[k]) for k in used]
-    joined = b"".join(xxhash.xxh3_128_digest(b"".join(hashes[k:k + WINDOW])) for k in range(len(used) - WINDOW + 1))
+    joined = b"".join(xxhash.xxh3_128_digest(b"".join(hashes[k:k + n])) for k, n in windows)
     halves = np.frombuffer(joined, "<i8").reshape(-1, 2)
-    return used[:len(used) - WINDOW + 1], halves[:, 0].tolist(), halves[:, 1].tolist()
+    return [used[k] for k, _ in windows], [n for _, n in windows], halves[:, 0].tolist(), halves[:, 1].tolist()
 
 
-def remove_lines(text: str, windows: list[int]) -> tuple[str, int]:
-    """``text`` without the lines of the windows that start at the given lines, and how many lines went."""
+def remove_lines(text: str, windows: list[dict]) -> tuple[str, int]:
+    """``text`` without the lines of the given windows (``line, lines``), and how many lines went."""
     lines = text.split("\n")
     used = [k for k, line in enumerate(lines) if line.encode("utf-8", "surrogatepass").strip()]
     place = {line: k for k, line in enumerate(used)}
-    gone = {used[k] for start in windows for k in range(place[start], place[start] + WINDOW)}
+    gone = {used[place[w["line"]] + k] for w in windows for k in range(w["lines"])}
     return "\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone)
 
 
 def repeated_windows(documents: DataFrame, work_path: str) -> DataFrame:
-    """``doc_id, text_crc, windows``: first lines of the windows that occur earlier in the table, per document."""
+    """``doc_id, text_crc, windows``: the windows that occur earlier in the table, per document."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
@@ -61,25 +69,25 @@ def repeated_windows(documents: DataFrame, work_path: str) -> DataFrame:
                 [batch.column(0).take(pa.array(np.repeat(np.arange(len(texts)), counts))),
                  pa.array(np.repeat(np.array(crcs, np.int64), counts)),
                  *(pa.array([x for f in found for x in f[k]], t)
-                   for k, t in enumerate((pa.int32(), pa.int64(), pa.int64())))],
-                names=["doc_id", "text_crc", "line", "low", "high"])
+                   for k, t in enumerate((pa.int32(), pa.int32(), pa.int64(), pa.int64())))],
+                names=["doc_id", "text_crc", "line", "lines", "low", "high"])
 
     rows = documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, text_crc long, line int, low long, high long")
+        run, "doc_id long, text_crc long, line int, lines int, low long, high long")
     rows = materialize(rows, f"{work_path}/windows")
     at = F.struct("doc_id", "text_crc", "line")
     # Partial aggregation meets most copies of a frequent window before the shuffle.
     first = (rows.groupBy("low", "high").agg(F.min(at).alias("first"), F.max(at).alias("last"))
              .where(F.col("first") != F.col("last")).select("low", "high", "first"))
     later = rows.join(first, ["low", "high"]).where(at != F.col("first"))
-    return later.groupBy("doc_id", "text_crc").agg(F.collect_set("line").alias("windows"))
+    return later.groupBy("doc_id", "text_crc").agg(F.collect_set(F.struct("line", "lines")).alias("windows"))
 
 
 def remove_repeated_passages(documents: DataFrame, work_path: str) -> DataFrame:
     """``documents`` with repeated passages removed from ``text``, plus ``n_removed_lines``.
 
     All rows stay; a text that repeats earlier ones throughout becomes empty.
-    Texts of fewer than three lines and null texts stay as they are. Exactly
+    Null texts stay as they are, and so do those too short for a window. Exactly
     repeated rows count as one document. An existing ``n_removed_lines`` is
     replaced.
     """
@@ -96,9 +104,9 @@ def remove_repeated_passages(documents: DataFrame, work_path: str) -> DataFrame:
         for batch in sliced(batches):
             windows = batch.column(len(kept)).to_pylist()
             texts, removed = batch.column(at).to_pylist(), [0] * len(windows)
-            for k, starts in enumerate(windows):
-                if starts:
-                    texts[k], removed[k] = remove_lines(texts[k], starts)
+            for k, found in enumerate(windows):
+                if found:
+                    texts[k], removed[k] = remove_lines(texts[k], found)
             columns = batch.columns[:-1]
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], names=schema.fieldNames())

@@ -187,18 +187,20 @@ def verify(candidates: DataFrame, distance: int) -> DataFrame:
 
 def near_duplicate_groups(documents: DataFrame, work_path: str, *, shingle_words: int = 3, max_distance: int = 2,
                           sample_size: int = 2_000, planned_size: int = 100_000_000) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` per row of ``documents``.
+    """``doc_id, text_hash, fingerprint, component_id, root`` per row of ``documents``.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits (0 to
     3) link; ``component_id`` is the smallest doc_id reachable over links.
     The parts are chosen for at least ``planned_size`` fingerprints, so that the
     work per document is the same for smaller tables.
     Equal fingerprints always link, also those of texts without words. Rows
-    with a null doc_id get the smallest other id of their component, or null.
+    with a null doc_id get the smallest other id of their component, or null;
+    ``root``, a fingerprint of the component, names it in any case.
     """
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be 0 to 3")
-    marked = materialize(with_simhash(documents.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint"),
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    marked = materialize(with_simhash(hashed, shingle_words).select("doc_id", "text_hash", "fingerprint"),
                          f"{work_path}/fingerprints")
     classes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{work_path}/classes")
     rows = classes.orderBy(F.xxhash64("fingerprint")).limit(sample_size).select("fingerprint").collect()
@@ -210,5 +212,20 @@ def near_duplicate_groups(documents: DataFrame, work_path: str, *, shingle_words
     roots = (classes.join(groups, classes["fingerprint"] == groups["id"], "left")
              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")))
     smallest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = roots.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = roots.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return marked.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
+
+
+def keep_one_of_each_group(documents: DataFrame, work_path: str, **options) -> DataFrame:
+    """``documents`` with one row of every near-duplicate group: that with the smallest doc_id.
+
+    A null doc_id comes last, and of several texts under one doc_id the one
+    with the smallest hash is kept. Exactly repeated rows become one. Takes the
+    options of ``near_duplicate_groups``.
+    """
+    row = [F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_hash").alias("_hash")]
+    order = F.struct(F.col("doc_id").isNull(), *row)
+    first = (near_duplicate_groups(documents, work_path, **options)
+             .groupBy("root").agg(F.min(order).alias("first")).select("first._id", "first._hash"))
+    keyed = documents.select("*", row[0], F.xxhash64("text").alias("_hash"))
+    return keyed.join(first, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select(documents.columns)
