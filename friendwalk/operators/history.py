@@ -137,3 +137,19 @@ def outcome_counts_by_hour(outcomes: DataFrame) -> DataFrame:
     """Per fetch hour (UTC) and outcome: number of fetches and of distinct users."""
     return (outcomes.groupBy(utc_hour(F.col("fetched_at")).alias("hour"), "outcome")
             .agg(F.count(F.lit(1)).alias("n_fetches"), F.count_distinct("user_id").alias("n_users")))
+
+
+def seed_turnaround(requests: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each seed request with the first accepted fetch of its id at or after the request.
+
+    Returns request_id, user_id, fetch_id, answered_at, wait_us, the last
+    three null without an answer. ``lists`` holds accepted fetches with
+    fetched_at; an id is fetched a few times at most, so the join stays small.
+    """
+    answers = lists.select(F.col("user_id").alias("answered"), "fetched_at", "fetch_id")
+    after = (F.col("user_id") == F.col("answered")) & (F.col("fetched_at") >= F.col("requested_at"))
+    first = (requests.select("request_id", "user_id", "requested_at").distinct().join(answers, after, "left")
+             .groupBy("request_id", "user_id", "requested_at")
+             .agg(F.min(F.when(F.col("fetch_id").isNotNull(), F.struct("fetched_at", "fetch_id"))).alias("first")))
+    return first.select("request_id", "user_id", "first.fetch_id", F.col("first.fetched_at").alias("answered_at"),
+                        (F.unix_micros("first.fetched_at") - F.unix_micros("requested_at")).alias("wait_us"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from friendwalk.operators import approx, edges as edge_ops, history, responses as resp
 from friendwalk.operators import sets, topic_checks, visited as visited_ops
 from friendwalk.operators.find_items import find_items as find_items_walk
-from friendwalk.plans import components, reach, traversal
+from friendwalk.plans import components, live, reach, standing, traversal
 from friendwalk.session import materialize, scratch_path
 from friendwalk.sources import topic
 from friendwalk.sources.tables import read_table
@@ -426,3 +426,37 @@ def merge_visited(spark, tables_dir):
     snapshots.write_next(visited_ids(spark, tables_dir), table)
     found = crawl_bfs(spark, tables_dir)
     return visited_ops.merge_into_visited(table, found, _dt.datetime.now(_dt.timezone.utc))
+
+
+# ---------------------------------------------------------------- live crawl, standing, follow-up
+
+def crawl_seeds_live(spark, tables_dir):
+    """Crawl outward from the seeds by asking the friend-list service, here replayed from its captured answers."""
+    resolve = live.captured_answers(responses(spark, tables_dir), scratch_path(spark, "captured-answers"))
+    return live.crawl_with_service(seeds(spark, tables_dir), resolve,
+                                   scratch_path(spark, "live-crawl")).select("id", "depth", "status")
+
+
+def rank_ids(spark, tables_dir):
+    """PageRank of all crawled and listed ids, to fetch influential users first."""
+    return standing.rank_ids(edges_table(spark, tables_dir), scratch_path(spark, "ranks"))
+
+
+def triangle_counts(spark, tables_dir):
+    """How many of each id's friends are friends with each other."""
+    return standing.triangle_counts(edges_table(spark, tables_dir), scratch_path(spark, "triangles"))
+
+
+def seed_turnaround(spark, tables_dir):
+    """The first accepted friend list fetched after each seed request, and the wait for it."""
+    return history.seed_turnaround(seed_requests(spark, tables_dir), accepted(spark, tables_dir, keep=("fetched_at",)))
+
+
+def reconcile_crawl(spark, tables_dir):
+    """Where the earlier crawl left each visited id; ids that it lost are published again."""
+    stages = visited_ops.crawl_stages(visited_ids(spark, tables_dir), resp.response_outcomes(responses(spark, tables_dir)),
+                                      consumed_ids(spark, tables_dir))
+    stages = materialize(stages, scratch_path(spark, "crawl-stages"))
+    lost = stages.where(F.col("stage") == "lost").select(F.col("user_id").alias("id"))
+    topic.publish_ids(lost, scratch_path(spark, "republished"))
+    return stages

@@ -460,6 +460,36 @@ SELECT topic_name, date_trunc('minute', msg_ts) AS minute, count(*) AS n_records
 FROM unique_records GROUP BY ALL"""
 
 
+# ---------------------------------------------------------------- live crawl, standing, follow-up
+
+SEED_TURNAROUND_SQL = _with(_FETCHES) + """
+SELECT request_id, r.user_id, arg_min(fetch_id, (fetched_at, fetch_id)) AS fetch_id, min(fetched_at) AS answered_at,
+       epoch_us(min(fetched_at)) - epoch_us(requested_at) AS wait_us
+FROM (SELECT DISTINCT * FROM seed_requests) r
+LEFT JOIN accepted a ON a.user_id = r.user_id AND a.fetched_at >= r.requested_at
+GROUP BY request_id, r.user_id, requested_at"""
+
+RECONCILE_CRAWL_SQL = _with(_RECORDS, _FETCHES) + """
+SELECT DISTINCT user_id, CASE
+    WHEN user_id IN (SELECT user_id FROM outcomes WHERE outcome = 'accepted' AND user_id IS NOT NULL) THEN 'expanded'
+    WHEN user_id IN (SELECT user_id FROM outcomes WHERE user_id IS NOT NULL) THEN 'failed'
+    WHEN user_id IN (SELECT id FROM decoded WHERE id IS NOT NULL) THEN 'waiting'
+    ELSE 'lost' END AS stage
+FROM visited_ids WHERE user_id IS NOT NULL"""
+
+TRIANGLE_COUNTS_SQL = _with(_FETCHES, """
+links AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+ids AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges),
+linked AS (SELECT a AS id, count(*) AS n FROM links GROUP BY a),
+triangles AS (
+    SELECT x.a AS id, count(*) AS n FROM links x JOIN links y ON x.a = y.a AND x.b < y.b
+    JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY x.a
+)""") + """
+SELECT id, coalesce(l.n, 0) AS n_linked, coalesce(t.n, 0) AS n_triangles,
+       CASE WHEN l.n >= 2 THEN coalesce(t.n, 0) / (l.n * (l.n - 1) / 2) END AS clustering
+FROM ids LEFT JOIN linked l USING (id) LEFT JOIN triangles t USING (id)"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Every reference query by job name."""
     return {name[: -len("_SQL")].lower(): text for name, text in globals().items()
