@@ -117,7 +117,8 @@ class CrawlState:
         return topic.decode_ids(records, value="value")
 
 
-def _publish(spark: SparkSession, state: CrawlState, new: DataFrame, epoch: int) -> None:
+def publish(spark: SparkSession, state: CrawlState, new: DataFrame, epoch: int) -> None:
+    """Make the new ids of a micro-batch visible at once, as keyless records."""
     stage = f"{state.staging}/b={epoch:012d}-{uuid.uuid4().hex[:12]}"
     topic.to_records(new).write.parquet(stage)
     fs, src = hadoop_fs(spark, stage)
@@ -140,7 +141,7 @@ def crawl_micro_batch(state: CrawlState, batch: DataFrame, epoch: int) -> None:
     # Visited epoch 0 holds the ids saved before the crawl; micro-batch b writes epoch b + 1.
     new = add_visited(listed, state.visited, epoch + 1)
     if not new.isEmpty():
-        _publish(spark, state, new, epoch)
+        publish(spark, state, new, epoch)
     if (epoch + 1) % COMPACT_EVERY == 0:
         state.visited.compact(spark, epoch + 1)
 

@@ -32,9 +32,10 @@ from friendwalk.operators import responses as resp
 from friendwalk.plans import ingest
 from friendwalk.plans.jobs import edge_buckets
 from friendwalk.session import scratch_path
+from friendwalk.plans.live import captured_answers
 from friendwalk.sources import topic
 from friendwalk.sources.tables import read_table, read_table_stream
-from friendwalk.streaming import crawl
+from friendwalk.streaming import crawl, live
 from friendwalk.streaming.epochs import EpochTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -276,3 +277,14 @@ def crawl_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                               n_buckets=edge_buckets(spark))
     run_until_idle(query)
     return crawl.CrawlState(root).emitted(spark)
+
+
+def crawl_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous crawl that asks the friend-list service for each id, here replayed from its captured answers.
+
+    Returns every id asked, the status of its answer, and whether a friend list names it.
+    """
+    root = scratch_path(spark, "crawl-live")
+    resolve = captured_answers(read_table(spark, tables_dir, "friend_responses"), f"{root}-captures")
+    run_until_idle(live.start_live_crawl(_messages_stream(spark, tables_dir), resolve, root))
+    return live.LiveCrawlState(root).reached(spark)

@@ -10,7 +10,11 @@ import numpy as np
 import pytest
 
 from friendwalk.plans import jobs, live, standing
+from friendwalk.sources.tables import read_table
+from friendwalk.streaming import jobs as stream_jobs
+from friendwalk.streaming.live import LiveCrawlState, start_live_crawl
 from tests.conftest import tables
+from tests.test_streaming import message_stream, write_messages
 
 
 def test_crawl_asks_a_service_once_per_id(spark, workdir):
@@ -58,6 +62,33 @@ def test_replayed_crawl_stays_within_the_graph(spark):
     assert {k for k, d in graph.items() if d == 0 and k} == {k for k, r in rows.items() if r["depth"] == 0}
 
 
+def test_continuous_crawl_reaches_what_the_bounded_one_does(spark, workdir):
+    folder = tables("sf0.001")
+    resolve = live.captured_answers(read_table(spark, folder, "friend_responses"), f"{workdir}/captures")
+    bounded = live.crawl_with_service(jobs.consumed_ids(spark, folder), resolve, f"{workdir}/bounded").collect()
+    rows = stream_jobs.crawl_live(spark, folder).collect()
+    assert len(rows) == len(bounded)
+    assert {(r["id"], r["status"]) for r in rows} == {(r["id"], r["status"]) for r in bounded}
+
+
+@pytest.mark.parametrize("mark_seeds", [True, False])
+def test_continuous_crawl_resumes_without_asking_again(spark, workdir, mark_seeds):
+    # Made-up answers: each id lists the next one, 5 closes the circle to 1, and 9 is unknown.
+    def resolve(ids):
+        return ids.selectExpr(
+            "id", "if(id = '9', 404, 200) AS status",
+            """concat('{"response":{"items":[', int(id) % 5 + 1, ']}}') AS body""", "string(null) AS failure")
+
+    src, state = f"{workdir}/topic", LiveCrawlState(f"{workdir}/state")
+    for name, ids in (("a", ["3", "3", None, ""]), ("b", ["1", "9"])):
+        write_messages(spark, src, [("seed-ids", 0, k, v, k) for k, v in enumerate(ids)], name)
+        stream_jobs.run_until_idle(start_live_crawl(message_stream(spark, src), resolve, state.root, mark_seeds=mark_seeds))
+    assert sorted(tuple(r) for r in state.reached(spark).collect()) == [
+        *((str(k), 200, True) for k in range(1, 6)), ("9", 404, False)]
+    emitted = sorted(r["id"] for r in state.emitted(spark).collect())
+    assert emitted == (["1", "2", "4", "5"] if mark_seeds else ["1", "2", "3", "4", "5"])
+
+
 @pytest.mark.parametrize("n", [0, 2, 60])
 def test_ranks_solve_their_equation(spark, workdir, n):
     rng = random.Random(n)
