@@ -26,7 +26,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,14 +114,19 @@ def scan_functions(functions: np.ndarray, compose: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
-    """Class of every code point: letter, number, white space, or other; one more for the break between texts."""
+    """Class of every code point: letter, number, white space, or other; one more for the break between texts.
+
+    Unicode versions differ in which code points are letters, so the classes
+    are those of the tokenizer library: an encoding of single bytes returns
+    what its pattern matches and skips the rest.
+    """
     classes = np.full(0x110001, OTHER, np.uint8)
     everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for pattern, name in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\p{White_Space}+", SPACE)):
-        for m in regex.finditer(pattern, everything):
-            a, b = ord(m[0][0]), ord(m[0][-1])
-            classes[a:b + 1] = name
-    classes[0xD800:0xE000] = OTHER
+    for pattern, name in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", SPACE)):
+        single = tiktoken.Encoding("characters", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)},
+                                   special_tokens={})
+        matched = bytes(single.encode_ordinary(everything)).decode("utf-8")
+        classes[np.frombuffer(matched.encode("utf-32-le"), "<u4")] = name
     classes[0x110000] = BREAK
     return classes
 

@@ -10,15 +10,17 @@ the merges, once per distinct pre-token and task.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from friendwalk.llm.byte_pairs import BYTE_TO_CHAR
+from friendwalk.llm.byte_pairs import BYTE_TO_CHAR, LETTER, NUMBER, character_classes
 from friendwalk.llm.texts import with_text_columns
 
 # The tokenizer's split into pre-tokens; white space is dropped.
@@ -45,11 +47,30 @@ def whole_tokens(path: str) -> list[str]:
     return sorted(w for w, e in zip(found, encoded) if len(e.ids) == 1 and lower(w) == w)
 
 
+# Capitals that Python lowers by their place in a word, or does not know as capitals yet.
+LOWERED = {"Σ": "σ", "\ua7cb": "\u0264", "\ua7dc": "\u019b"}
+
+
 def lower(text: str) -> str:
     """NFC form in lower case, each character by itself (a final sigma stays a plain sigma)."""
     if text.isascii():
         return text.lower()
-    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    text = unicodedata.normalize("NFC", text)
+    for capital, small in LOWERED.items():
+        text = text.replace(capital, small)
+    return text.lower()
+
+
+@lru_cache(maxsize=1)
+def disputed_characters() -> re.Pattern:
+    """Finds letters and numbers that are so in one Unicode version only: the tokenizer's or that of ``regex``."""
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    everything, classes, found = "".join(map(chr, points)), character_classes(), np.zeros(0x110000, bool)
+    for pattern, name in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER)):
+        found ^= classes[:-1] == name
+        found[[ord(c) for c in regex.findall(pattern, everything)]] ^= True
+    edges = np.flatnonzero(np.diff(found, prepend=False, append=False)).reshape(-1, 2).tolist()
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in edges) + "]" if edges else "(?!)")
 
 
 class _Counts(dict):
@@ -71,17 +92,22 @@ def count_tokens(documents: DataFrame, path: str, max_tokens: int = 2048) -> Dat
     """``documents`` plus ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``max_tokens``).
 
     Special tokens written out in a text count as one token each, as the
-    tokenizer reads them by default. A null or empty text has no tokens.
+    tokenizer reads them by default. A null or empty text has no tokens. The
+    rare text with letters that only some Unicode versions know is encoded as
+    a whole.
     """
     whole = documents.sparkSession.sparkContext.broadcast(whole_tokens(path))
 
     def make():
         counts = _Counts(whole.value, path)
         find = regex.compile(PRE_TOKENS).findall
+        disputed = disputed_characters()
         marks = [t.content for t in _tokenizer(path).get_added_tokens_decoder().values()]
         specials = regex.compile("|".join(map(regex.escape, marks))) if marks else None
 
         def count(text: str) -> int:
+            if not text.isascii() and disputed.search(text):
+                return len(_tokenizer(path).encode(text, add_special_tokens=False).ids)
             extra, parts = 0, [text]
             if specials is not None and any(m in text for m in marks):
                 parts = specials.split(text)

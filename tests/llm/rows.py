@@ -13,6 +13,7 @@ ODD_TEXTS = [
     "x" * 30_000, "ab " * 5_000, "7" * 3_000, "1 2-3 " * 3_000, " nbsp em\u0085nel\x1cfs ls", "''''''ss '", "a\rb\r\n c",
     "mail a.b@c.d@e.f_x@y.z to +1 (555) 123-4567. or 10.0.0.1.2.3.4 256.1.1.1 4111 1111 1111 1111",
     "iban GB82 WEST 1234 5698 7654 32 and 4111-1111-1111-1112 ssn 078-05-1120 password=abc12345xyz",
+    "\U00018fb8\ub51b\U00018cff\uac00 \ua7cba\ua7dc \U00016ea0\u0eda",  # letters that not every Unicode version has
 ]
 
 
