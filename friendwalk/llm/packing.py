@@ -61,19 +61,32 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int = 1) -> D
                              "ids binary, n long", make).select("doc_id", "source", "ids", "n")
 
 
-def with_carried_credit(lanes: DataFrame, shares: DataFrame) -> DataFrame:
+def sum_before(rows: DataFrame, keys: list[str], value: str, name: str, block: int = 4096) -> DataFrame:
+    """``rows`` plus ``name``: the sum of ``value`` over the rows of the same ``keys`` in earlier lanes.
+
+    Lanes are summed in blocks first, so no task sorts more than a block of
+    lanes, or one row per block.
+    """
+    blocked = rows.withColumn("_block", F.floor(F.col("lane") / block))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_sum"))
+              .select(*keys, "_block", F.coalesce(F.sum("_sum").over(
+                  earlier.partitionBy(*keys).orderBy("_block")), F.lit(0)).alias("_before")))
+    inside = F.coalesce(F.sum(value).over(earlier.partitionBy(*keys, "_block").orderBy("lane")), F.lit(0))
+    return (blocked.withColumn(name, inside).join(blocks, [*keys, "_block"])
+            .withColumn(name, F.col(name) + F.col("_before")).drop("_block", "_before"))
+
+
+def with_carried_credit(lanes: DataFrame, shares: DataFrame, block: int = 4096) -> DataFrame:
     """``lane, source, share, credit``: what each source is owed when its lane begins.
 
     ``lanes`` has the tokens ``n`` per lane and source, ``shares`` the target
     ``share`` per source. The credit is the share of all tokens in earlier
     lanes, less the source's own.
     """
-    earlier = Window.orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     sums = lanes.groupBy("lane").agg(F.sum("n").alias("all"))
-    before = sums.select("lane", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("all_before"))
-    own = F.coalesce(F.sum("n").over(Window.partitionBy("source").orderBy("lane").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    return (lanes.withColumn("own_before", own).join(before, "lane").join(shares, "source")
+    before = sum_before(sums, [], "all", "all_before", block).select("lane", "all_before")
+    return (sum_before(lanes, ["source"], "n", "own_before", block).join(before, "lane").join(shares, "source")
             .select("lane", "source", "share", (F.col("share") * F.col("all_before") - F.col("own_before")).alias("credit")))
 
 

@@ -107,3 +107,18 @@ def test_empty_tables(spark, workdir):
     assert byte_pairs.encode_and_decode(none, file("byte_bpe_multi_50k.tiktoken")).count() == 0
     assert token_counts.count_tokens(none, file("word_bpe_49k.json")).count() == 0
     assert packing.pack_documents(none, file("byte_bpe_50k.json"), workdir).count() == 0
+
+
+@pytest.mark.parametrize("block", [3, 4096])
+def test_credit_carries_over_all_earlier_lanes(spark, block):
+    rng = np.random.default_rng(1)
+    counts = {(lane, source): int(rng.integers(1, 90)) for lane in range(20) for source in "abc" if rng.random() < 0.7}
+    lanes = spark.createDataFrame([(*k, n) for k, n in counts.items()], "lane int, source string, n long")
+    shares = {"a": 0.5, "b": 0.3, "c": 0.2}
+    rows = packing.with_carried_credit(lanes, spark.createDataFrame(list(shares.items()), "source string, share double"),
+                                       block).collect()
+    assert len(rows) == len(counts)
+    for row in rows:
+        earlier = [(source, n) for (lane, source), n in counts.items() if lane < row["lane"]]
+        owed = shares[row["source"]] * sum(n for _, n in earlier) - sum(n for s, n in earlier if s == row["source"])
+        assert row["credit"] == pytest.approx(owed)
