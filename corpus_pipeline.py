@@ -28,9 +28,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return score_quality(docs, model).where(F.col("predicted") == 1).select(docs.columns)
 
 
+def with_true_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` counted again, after a stage has changed texts; null texts keep theirs."""
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document already holds."""
-    return remove_repeated_passages(docs, scratch_path(spark, "line-windows")).select(docs.columns)
+    return with_true_length(remove_repeated_passages(docs, scratch_path(spark, "line-windows")).select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return redact(docs)
+    return with_true_length(redact(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark, workdir):
             if stage != "packing":
                 assert docs.columns == columns
                 assert docs.count() <= before.count()
+            if stage in ("line_dedup", "personal_data"):
+                assert docs.where("n_chars <> length(text)").isEmpty()
         assert docs.select("doc_id").distinct().count() == before.select("doc_id").distinct().count()
 
 
