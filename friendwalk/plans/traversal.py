@@ -1,7 +1,7 @@
 """Breadth-first discovery over the crawled graph.
 
 The continuous crawl discovers ids hop by hop; this is the same computation
-as a bounded batch plan. Each hop is one Spark job:
+as a bounded batch plan. Each hop is:
 
     step  = frontier JOIN edges ON frontier.id = edges.src
     found = step GROUP BY dst                      -- map-side combined
@@ -9,20 +9,23 @@ as a bounded batch plan. Each hop is one Spark job:
     write new as level d+1
 
 Every level is written as a partition ``depth=<d>`` of a result table in the
-shared folder. The discovered set is that table read with a partition
-filter, so each hop scans only what it needs and the lineage never grows;
-the search restarts from the last written level if a job fails. The search
-stops when a hop adds no id, or at ``max_depth``.
+shared folder, so the lineage never grows. The search stops when a hop finds
+no id, or at ``max_depth``.
 
 The edge table is laid out by a hash bucket of ``src`` (see
-``bucket_edges``). Before each hop the distinct buckets of the frontier
-(at most the bucket count, so a bounded list) are collected, which also
-tells whether the frontier is empty, and the edge scan is filtered to them
-on the partition column: long thin chains, which make up most levels of a
-deep search, read a handful of edge files instead of the whole graph. A
+``bucket_edges``), and every level is sorted by the same bucket of its ids.
+While a hop's ids are written, their number and their buckets (at most the
+bucket count) are observed, without a job of their own. The next hop reads
+only these buckets of the edges: long thin chains, which make up most levels
+of a deep search, touch a handful of edge files instead of the whole graph. A
 large frontier meets the edges in a shuffle join, where adaptive skew
 handling splits hub partitions.
 
+While few ids are discovered, by count, they are broadcast to each hop.
+Beyond that a hop's ids are written first; only their buckets of the
+discovered ids are read, and few ids are broadcast, so that the discovered
+set is not shuffled for them.
+
 On request (``track_origin``) every level also carries a ``parent`` (the
 smallest id one hop closer with an edge to it) and a ``seed`` (the smallest
 seed from which the id is reached in exactly ``depth`` edges), since both
@@ -31,11 +34,14 @@ follow from the previous level by the same ``min`` aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from friendwalk.session import materialize
+
 DEFAULT_BUCKETS = 64
+FEW_IDS = 100_000  # as many ids may be broadcast
 
 ORIGIN_FIELDS = [T.StructField("parent", T.StringType()), T.StructField("seed", T.StringType())]
 
@@ -48,11 +54,11 @@ def id_bucket(id_col: F.Column, n_buckets: int) -> F.Column:
 def bucket_edges(edges: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Write ``src, dst`` edges partitioned by the bucket of ``src`` and return them read back.
 
-    Each bucket is written by one task, so a bucket is one file (or a few,
-    by size) no matter how many input partitions fed it.
+    Rows of a bucket meet before they are written, so a bucket has few files;
+    adaptive execution splits a large bucket over several tasks.
     """
     (edges.select("src", "dst", id_bucket(F.col("src"), n_buckets).alias("bucket"))
-     .repartition("bucket").write.partitionBy("bucket").parquet(path))
+     .hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path))
     schema = "src string, dst string, bucket int"
     return edges.sparkSession.read.schema(schema).parquet(path)
 
@@ -66,13 +72,28 @@ def frontier_buckets(ids: DataFrame, n_buckets: int) -> list[int]:
     return sorted(r["bucket"] for r in rows)
 
 
+def write_observed(df: DataFrame, path: str, n_buckets: int) -> tuple[int, list[int]]:
+    """Write ``df``, sorted by its column ``bucket``; return its number of rows and the distinct buckets.
+
+    Both are observed while writing. The buckets travel as bits, 64 to a number.
+    """
+    seen = Observation()
+    bit = F.expr("shiftleft(1L, bucket % 64)")
+    words = [F.bit_or(F.when(F.floor(F.col("bucket") / 64) == w, bit)).alias(f"w{w}") for w in range(-(-n_buckets // 64))]
+    (df.sortWithinPartitions("bucket").observe(seen, F.count(F.lit(1)).alias("n"), *words)
+     .write.parquet(path))
+    found = seen.get
+    return found["n"], [b for b in range(n_buckets) if (found.get(f"w{b // 64}") or 0) >> (b % 64) & 1]
+
+
 def seeds_of(requests: DataFrame) -> DataFrame:
     """The distinct non-null seed ids of the seed requests, as exact text."""
     return requests.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
 
 
 def _level_schema(track_origin: bool) -> T.StructType:
-    return T.StructType([T.StructField("id", T.StringType())] + (ORIGIN_FIELDS if track_origin else []))
+    fields = [T.StructField("id", T.StringType()), T.StructField("bucket", T.IntegerType())]
+    return T.StructType(fields + (ORIGIN_FIELDS if track_origin else []))
 
 
 def _read_levels(spark, path: str, track_origin: bool) -> DataFrame:
@@ -80,13 +101,6 @@ def _read_levels(spark, path: str, track_origin: bool) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def _write_level(df: DataFrame, path: str, depth: int, track_origin: bool) -> DataFrame:
-    target = f"{path}/depth={depth}"
-    schema = _level_schema(track_origin)
-    df.select(*schema.fieldNames()).write.parquet(target)
-    return df.sparkSession.read.schema(schema).parquet(target)
-
-
 def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int | None = None,
         mark_seeds: bool = True, visited: DataFrame | None = None,
         track_origin: bool = False, n_buckets: int | None = None) -> DataFrame:
@@ -116,40 +130,48 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
         start = start.select("id", F.lit(None).cast("string").alias("parent"), F.col("id").alias("seed"))
     excluded = None
     if visited is not None:
-        excluded = (visited.where(F.col("id").isNotNull()).select("id").distinct()
-                    .join(start.select("id"), "id", "left_anti"))
-    links = edges.select("src", "dst", *(["bucket"] if n_buckets else []))
+        excluded = materialize(visited.where(F.col("id").isNotNull()).select("id").distinct()
+                               .join(start.select("id"), "id", "left_anti"), f"{work_path}-excluded")
+    links = edges.select("src", "dst", *([F.col("bucket").alias("src_bucket")] if n_buckets else []))
+    layout = n_buckets or DEFAULT_BUCKETS
+    schema = _level_schema(track_origin)
+
+    def write(ids: DataFrame, path: str) -> tuple[DataFrame, int, list[int]]:
+        n, buckets = write_observed(ids.select(*schema.names), path, layout)
+        return spark.read.schema(schema).parquet(path), n, buckets
 
     levels_path = work_path if mark_seeds else f"{work_path}-start"
-    frontier = _write_level(start, levels_path, 0, track_origin)
+    frontier, n_new, buckets = write(start.withColumn("bucket", id_bucket(F.col("id"), layout)), f"{levels_path}/depth=0")
+    n_discovered = n_new if mark_seeds else 0
     depth = 0
-    while max_depth is None or depth < max_depth:
-        if n_buckets:
-            buckets = frontier_buckets(frontier, n_buckets)
-            if not buckets:
-                break
-            # Static partition pruning: only the edge buckets the frontier touches are read.
-            step = frontier.join(links.where(F.col("bucket").isin(buckets)), frontier["id"] == links["src"])
-        else:
-            if frontier.isEmpty():
-                break
-            step = frontier.join(links, frontier["id"] == links["src"])
+    while n_new and (max_depth is None or depth < max_depth):
+        # Static partition pruning: only the edge buckets the frontier touches are read.
+        hop = links.where(F.col("src_bucket").isin(buckets)) if n_buckets else links
+        step = frontier.join(hop, frontier["id"] == hop["src"])
         if track_origin:
             found = (step.groupBy(F.col("dst").alias("id"))
                      .agg(F.min("src").alias("parent"), F.min("seed").alias("seed")))
         else:
             found = step.select(F.col("dst").alias("id")).distinct()
-        if depth > 0 or mark_seeds:
-            discovered = (_read_levels(spark, work_path, track_origin)
-                          .where(F.col("depth") <= depth).select("id"))
+        found = found.withColumn("bucket", id_bucket(F.col("id"), layout))
+        if n_discovered:
+            discovered = _read_levels(spark, work_path, track_origin)
+            if n_discovered <= FEW_IDS:
+                discovered = F.broadcast(discovered.select("id"))
+            else:
+                found, n_found, touched = write(found, f"{work_path}-found/{depth + 1}")
+                discovered = discovered.where(F.col("bucket").isin(touched)).select("id")
+                if n_found <= FEW_IDS:
+                    discovered = discovered.join(F.broadcast(found.select("id")), "id", "left_semi")
             found = found.join(discovered, "id", "left_anti")
         if excluded is not None:
             found = found.join(excluded, "id", "left_anti")
         depth += 1
-        frontier = _write_level(found, work_path, depth, track_origin)
+        frontier, n_new, buckets = write(found, f"{work_path}/depth={depth}")
+        n_discovered += n_new
     if not mark_seeds and depth == 0:
-        return spark.createDataFrame([], _read_levels(spark, levels_path, track_origin).schema)
-    return _read_levels(spark, work_path, track_origin)
+        return spark.createDataFrame([], _read_levels(spark, levels_path, track_origin).schema).drop("bucket")
+    return _read_levels(spark, work_path, track_origin).drop("bucket")
 
 
 def resume_crawl(seeds: DataFrame, edges: DataFrame, visited_path: str, work_path: str,

@@ -52,13 +52,14 @@ def seed_df(spark, seeds):
 
 
 @pytest.mark.parametrize("graph_seed", [1, 2, 3])
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_bfs_matches_python(spark, workdir, graph_seed, bucketed):
+@pytest.mark.parametrize("bucketed, few_ids", [(False, traversal.FEW_IDS), (True, 4)])
+def test_bfs_matches_python(spark, workdir, monkeypatch, graph_seed, bucketed, few_ids):
+    monkeypatch.setattr(traversal, "FEW_IDS", few_ids)
     edges, seeds = random_graph(graph_seed)
     links = edge_df(spark, edges)
     if bucketed:
-        links = traversal.bucket_edges(links, f"{workdir}/edges", n_buckets=8)
-    got = traversal.bfs(seed_df(spark, seeds), links, f"{workdir}/bfs")
+        links = traversal.bucket_edges(links, f"{workdir}/edges", n_buckets=70)
+    got = traversal.bfs(seed_df(spark, seeds), links, f"{workdir}/bfs", n_buckets=70 if bucketed else None)
     assert {r["id"]: r["depth"] for r in got.collect()} == python_bfs(edges, seeds)
 
     unmarked = traversal.bfs(seed_df(spark, seeds), links, f"{workdir}/ref", mark_seeds=False)
