@@ -1,25 +1,33 @@
-"""Removal of passages that repeat an earlier one, by windows of three lines.
+"""Removal of passages that repeat an earlier one, by windows of sentences.
+
+A line end closes a sentence, and so does a full stop, question or exclamation
+mark before white space. A passage is three or more consecutive sentences with
+20 words or more, one or two with 50 words or more, or three lines of any
+length; it may start and end inside a line. The shortest such runs from and to
+every sentence are hashed, and together they cover every longer one.
 
-Every three consecutive lines of a text are hashed together; one or two lines
-that hold 50 words or more are a passage too, and form a window of their own.
 A window that occurs more than once in the whole table is kept where it occurs first, by
-doc_id and line, and its lines are removed everywhere else; overlapping
-windows merge into one removed passage. The first occurrence of any line is
-never removed, so no content is lost.
+doc_id and sentence, and its sentences are removed everywhere else; overlapping
+windows merge into one removed passage. The first occurrence of any sentence is
+never removed, so no content is lost. White space after a sentence makes no
+difference.
 
-Lines without a word (a character other than white space) belong to no
+Sentences without a word (a character other than white space) belong to no
 window and stay.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,34 +35,75 @@ from friendwalk.llm.texts import sliced
 from friendwalk.session import materialize
 
 WINDOW = 3
-LONG_WORDS = 50  # fewer lines than a window are a passage if they hold so many words
+LEAST_WORDS = 20  # so that short common sentences stay
+LONG_WORDS = 50  # fewer sentences than a window are a passage if they hold so many words
+SENTENCE_END = re.compile(rb"""[.!?\n](?:(?<=\n)|["')\]]?[ \t\r]+\n?)""")
+
+
+def sentences_of(text: str) -> list[bytes]:
+    """The sentences of a text, each with the white space after it; joined they are the text."""
+    data = text.encode("utf-8", "surrogatepass")
+    return [data[a:b] for a, b in pairwise([0, *(m.end() for m in SENTENCE_END.finditer(data)), len(data)])]
 
 
-def windows_of(words: list[int]) -> list[tuple[int, int]]:
-    """Place and number of lines of each window, given the words of every line that has any."""
-    return [(k, n) for k in range(len(words)) for n in range(1, min(WINDOW, len(words) - k) + 1)
-            if n == WINDOW or sum(words[k:k + n]) >= LONG_WORDS]
+def windows_of(words: list[int], lines: list[int]) -> list[tuple[int, int]]:
+    """First sentence and end of each window, given the words of every sentence that has any and where lines start."""
+    total, n = [0, *accumulate(words)], len(words)
+    found = set()
+    for k in range(n):
+        if (end := max(k + WINDOW, bisect_left(total, total[k] + LEAST_WORDS))) <= n:
+            found.add((k, end))
+        if (start := min(k + 1 - WINDOW, bisect_right(total, total[k + 1] - LEAST_WORDS) - 1)) >= 0:
+            found.add((start, k + 1))
+        for end in range(k + 1, min(k + WINDOW, n + 1)):
+            if total[end] - total[k] >= LONG_WORDS:
+                found.add((k, end))
+    found.update((a, b) for a, b in zip(lines, [*lines, n][WINDOW:]) if total[b] - total[a] < LEAST_WORDS)
+    return sorted(found)
 
 
 def window_hashes(text: str) -> tuple[list[int], list[int], list[int], list[int]]:
-    """First line number of each window, its number of lines, and its 128-bit hash as two signed longs."""
-    lines = text.encode("utf-8", "surrogatepass").split(b"\n")
-    words = [len(line.split()) for line in lines]
-    used = [k for k, n in enumerate(words) if n]
-    windows = windows_of([words[k] for k in used])
-    hashes = [xxhash.xxh3_128_digest(lines[k]) for k in used]
-    joined = b"".join(xxhash.xxh3_128_digest(b"".join(hashes[k:k + n])) for k, n in windows)
-    halves = np.frombuffer(joined, "<i8").reshape(-1, 2)
-    return [used[k] for k, _ in windows], [n for _, n in windows], halves[:, 0].tolist(), halves[:, 1].tolist()
-
-
-def remove_lines(text: str, windows: list[dict]) -> tuple[str, int]:
-    """``text`` without the lines of the given windows (``line, lines``), and how many lines went."""
-    lines = text.split("\n")
-    used = [k for k, line in enumerate(lines) if line.encode("utf-8", "surrogatepass").strip()]
-    place = {line: k for k, line in enumerate(used)}
-    gone = {used[place[w["line"]] + k] for w in windows for k in range(w["lines"])}
-    return "\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone)
+    """First sentence of each window, its number of sentences, and 96 bits of its hash in two signed parts.
+
+    Only sentences with a word count.
+    """
+    hashes, words, lines, new_line = [], [], [], True
+    for sentence in sentences_of(text):
+        if n := len(sentence.split()):
+            if new_line:
+                lines.append(len(words))
+            words.append(n)
+            hashes.append(xxhash.xxh3_128_digest(sentence.rstrip()))
+            new_line = False
+        new_line = new_line or sentence.endswith(b"\n")
+    windows = windows_of(words, lines)
+    joined = b"".join([xxhash.xxh3_128_digest(b"".join(hashes[a:b])) for a, b in windows])
+    parts = np.frombuffer(joined, [("low", "<i8"), ("high", "<i4"), ("rest", "<i4")])
+    return [a for a, _ in windows], [b - a for a, b in windows], parts["low"].tolist(), parts["high"].tolist()
+
+
+def remove_sentences(text: str, windows: list[dict]) -> tuple[str, int]:
+    """``text`` without the sentences of the given windows (``start, size``), and how many whole lines went."""
+    gone = {k for w in windows for k in range(w["start"], w["start"] + w["size"])}
+    lines, line, place, cut, n_removed = [], [], 0, False, 0
+    sentences = sentences_of(text)
+    for k, sentence in enumerate(sentences):
+        used = bool(sentence.strip())
+        if used and place in gone:
+            cut = True
+        else:
+            line.append(sentence)
+        place += used
+        if sentence.endswith(b"\n") or k == len(sentences) - 1:
+            kept = b"".join(line)
+            if not cut:
+                lines.append(kept.removesuffix(b"\n"))
+            elif kept.strip():
+                lines.append(kept.rstrip())
+            else:
+                n_removed += 1
+            line, cut = [], False
+    return b"\n".join(lines).decode("utf-8", "surrogatepass"), n_removed
 
 
 def repeated_windows(documents: DataFrame, work_path: str) -> DataFrame:
@@ -69,18 +118,15 @@ def repeated_windows(documents: DataFrame, work_path: str) -> DataFrame:
                 [batch.column(0).take(pa.array(np.repeat(np.arange(len(texts)), counts))),
                  pa.array(np.repeat(np.array(crcs, np.int64), counts)),
                  *(pa.array([x for f in found for x in f[k]], t)
-                   for k, t in enumerate((pa.int32(), pa.int32(), pa.int64(), pa.int64())))],
-                names=["doc_id", "text_crc", "line", "lines", "low", "high"])
+                   for k, t in enumerate((pa.int32(), pa.int32(), pa.int64(), pa.int32())))],
+                names=["doc_id", "text_crc", "start", "size", "low", "high"])
 
     rows = documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, text_crc long, line int, lines int, low long, high long")
-    rows = materialize(rows, f"{work_path}/windows")
-    at = F.struct("doc_id", "text_crc", "line")
-    # Partial aggregation meets most copies of a frequent window before the shuffle.
-    first = (rows.groupBy("low", "high").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-             .where(F.col("first") != F.col("last")).select("low", "high", "first"))
-    later = rows.join(first, ["low", "high"]).where(at != F.col("first"))
-    return later.groupBy("doc_id", "text_crc").agg(F.collect_set(F.struct("line", "lines")).alias("windows"))
+        run, "doc_id long, text_crc long, start int, size int, low long, high int")
+    at = F.struct("doc_id", "text_crc", "start")
+    later = rows.withColumn("first", F.min(at).over(Window.partitionBy("low", "high"))).where(at != F.col("first"))
+    found = later.groupBy("doc_id", "text_crc").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
+    return materialize(found, f"{work_path}/windows")
 
 
 def remove_repeated_passages(documents: DataFrame, work_path: str) -> DataFrame:
@@ -88,8 +134,8 @@ def remove_repeated_passages(documents: DataFrame, work_path: str) -> DataFrame:
 
     All rows stay; a text that repeats earlier ones throughout becomes empty.
     Null texts stay as they are, and so do those too short for a window. Exactly
-    repeated rows count as one document. An existing ``n_removed_lines`` is
-    replaced.
+    repeated rows count as one document. ``n_removed_lines`` counts the lines that
+    went whole; an existing column of that name is replaced.
     """
     found = repeated_windows(documents, work_path).select(
         F.col("doc_id").alias("_id"), F.col("text_crc").alias("_crc"), F.col("windows").alias("_windows"))
@@ -106,7 +152,7 @@ def remove_repeated_passages(documents: DataFrame, work_path: str) -> DataFrame:
             texts, removed = batch.column(at).to_pylist(), [0] * len(windows)
             for k, found in enumerate(windows):
                 if found:
-                    texts[k], removed[k] = remove_lines(texts[k], found)
+                    texts[k], removed[k] = remove_sentences(texts[k], found)
             columns = batch.columns[:-1]
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], names=schema.fieldNames())
