@@ -62,6 +62,17 @@ def test_further_kinds_need_a_checksum_or_context(spark):
         ("iban", 0), ("ssn", text.index("078")), ("secret", text.index("password"))]
 
 
+def masked(spark, text):
+    return personal_data.redact(spark.createDataFrame([(1, text, None, None, None)], SCHEMA)).first()["text"]
+
+
+def test_accounts_end_before_capital_words_and_other_accounts(spark):
+    # Published example accounts.
+    assert masked(spark, "AT61 1904 3002 3457 3201 BIC X, ES9121000418450200051332 BIC, BE68 5390 0754 7034 KBC BANK, "
+                         "AT611904300234573201 GB82 WEST 1234 5698 7654 32 NO93 8601 1117 947 DNB") == (
+        "[IBAN] BIC X, [IBAN] BIC, [IBAN] KBC BANK, [IBAN] [IBAN] [IBAN] DNB")
+
+
 def test_redaction_masks_spans_and_keeps_the_rest(spark):
     rows = [(1, "write é🙂 a@b.org now", "en", "s", 5), (2, None, None, None, None), (3, "", None, None, None),
             (4, "+1 (555) 123-4567,10.0.0.1", None, None, None)]
