@@ -123,17 +123,18 @@ def spans_of(text: Column, rank: int, min_score: float) -> Column:
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        near = F.lower(F.substring(x["gap"], -NEARBY, NEARBY)).rlike(rf"\b(?:{kind.context})")
+        before = F.substring(F.concat(state["before"], x["gap"]), -NEARBY, NEARBY)
+        near = F.lower(before).rlike(rf"\b(?:{kind.context})")
         score = F.lit(kind.score) + F.when(near, 0.1 if rank < 4 else 0.3).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind.name).alias("kind"), F.least(score, F.lit(1.0)).alias("score"))
         kept = kind.valid(x["value"]) if rank < 4 else kind.valid(x["value"]) & (score >= min_score)
-        return F.struct(end.alias("at"),
+        return F.struct(end.alias("at"), F.substring(F.concat(before, x["value"]), -NEARBY, NEARBY).alias("before"),
                         F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
     none = F.array().cast(SPANS)
     spans = F.aggregate(F.filter(found, lambda x: x["value"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+                        F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("spans")), step, lambda state: state["spans"])
     return F.when(kind.present(text), spans.cast(SPANS)).otherwise(none)
 
 

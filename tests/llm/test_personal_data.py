@@ -73,6 +73,12 @@ def test_accounts_end_before_capital_words_and_other_accounts(spark):
         "[IBAN] BIC X, [IBAN] BIC, [IBAN] KBC BANK, [IBAN] [IBAN] [IBAN] DNB")
 
 
+def test_context_reaches_past_an_earlier_match(spark):
+    # Made-up numbers; the last one is more than 40 characters after the word.
+    assert masked(spark, "SSN 123-45-6789, 234-56-7890, 345-67-8901, 456-78-9012") == (
+        "SSN [SSN], [SSN], [SSN], 456-78-9012")
+
+
 def test_redaction_masks_spans_and_keeps_the_rest(spark):
     rows = [(1, "write é🙂 a@b.org now", "en", "s", 5), (2, None, None, None, None), (3, "", None, None, None),
             (4, "+1 (555) 123-4567,10.0.0.1", None, None, None)]
