@@ -107,7 +107,7 @@ KINDS = (
     Kind("ssn", lambda t: t.rlike(r"[0-9]-[0-9]{2}-[0-9]"), r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"), 0.4, "ssn|social|security"),
     Kind("secret", lambda t: t.rlike("[=:]"),
-         r"(?:password|passwd|secret|token|api_?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_./+-]{8,}+",
+         r"(?i:password|passwd|secret|token|api_?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_./+-]{8,}+",
          lambda v: v.rlike("[0-9]"), 0.6, "login|user|key"),
 )
 #: The first four kinds follow from their patterns and validators alone; context never drops them.

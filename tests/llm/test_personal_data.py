@@ -79,6 +79,12 @@ def test_context_reaches_past_an_earlier_match(spark):
         "SSN [SSN], [SSN], [SSN], 456-78-9012")
 
 
+def test_secrets_are_found_under_names_of_any_case(spark):
+    # Made-up secrets.
+    assert masked(spark, 'API_KEY=abc12345xyz DB_PASSWORD=abc12345xyz Token = "abc12345xyz" secret: abc12345xyz') == (
+        '[SECRET] DB_[SECRET] [SECRET]" [SECRET]')
+
+
 def test_redaction_masks_spans_and_keeps_the_rest(spark):
     rows = [(1, "write é🙂 a@b.org now", "en", "s", 5), (2, None, None, None, None), (3, "", None, None, None),
             (4, "+1 (555) 123-4567,10.0.0.1", None, None, None)]
