@@ -11,8 +11,9 @@ Spark plan per level:
   one edge, with the child's text by the rules of list extraction;
 * child objects and arrays form the next level.
 
-The walk ends when a level holds no object or array, so there is no depth
-limit. Text inside string values is never searched, since only children the
+Only children that can hold a match go on to the next level. The walk ends
+when there are none, or after ``WALKED_LEVELS``: what is nested deeper is then
+searched within one expression, so there is no depth limit. Text inside string values is never searched, since only children the
 variant reports as objects or arrays are descended. Each level is written to
 the shared folder before the next one is planned, which keeps plans small
 and makes the walk restartable per level.
@@ -20,13 +21,15 @@ and makes the walk restartable per level.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendwalk.functions import json_body as jb
 from friendwalk.session import materialize
 
-_NODE_COLUMNS = ("fetch_id", "src", "text", "kind", "under_items")
+WALKED_LEVELS = 8
 
 
 def _kind(variant_type: F.Column) -> F.Column:
@@ -72,32 +75,30 @@ def find_items(bodies: DataFrame, work_path: str) -> DataFrame:
     nested inside other matches count too. ``work_path`` is a fresh folder in
     the shared file system for the per-level tables.
     """
-    valid = bodies.where(jb.is_strict_json(F.col("body"), F.col("fetch_id")))
-    first = F.substring(jb.trimmed(F.col("body")), 1, 1)
-    nodes = valid.select(
-        "fetch_id", F.col("user_id").alias("src"), jb.mark_numbers(F.col("body")).alias("text"),
-        F.when(first == "{", F.lit("object")).when(first == "[", F.lit("array"))
-        .otherwise(F.lit("scalar")).alias("kind"),
-        F.lit(False).alias("under_items"),
-    ).where(F.col("kind") != "scalar")
+    read = materialize(
+        jb.with_json(bodies.select("fetch_id", F.col("user_id").alias("src"), "body")).where(F.col("_json").isNotNull())
+        .select("fetch_id", "src", F.when(F.col("_cut").isNull(), jb.mark_numbers(F.col("_json"))).alias("text"),
+                F.when(F.col("_cut").isNotNull(), jb.whole_text(F.element_at("_cut", -1), F.col("_cut"))).alias("deep")),
+        f"{work_path}/bodies")
+    first = F.substring(jb.trimmed(F.col("text")), 1, 1)
+    nodes = read.select("fetch_id", "src", "text",
+                        F.when(first == "{", F.lit("object")).when(first == "[", F.lit("array")).alias("kind"),
+                        F.lit(False).alias("under_items")).where(F.col("kind").isNotNull())
 
     found = []
-    level = 0
-    nodes = materialize(nodes, f"{work_path}/nodes/level={level}")
-    while not nodes.isEmpty():
+    for level in range(WALKED_LEVELS):
         children = materialize(_children(nodes), f"{work_path}/children/level={level}")
         found.append(children.where(F.col("under_items") & F.col("text").isNotNull())
                      .select("fetch_id", "src", jb.unmark_numbers(F.col("text")).alias("dst")))
-        level += 1
-        nodes = materialize(
-            children.where(F.col("kind").isin("object", "array"))
-            .select("fetch_id", "src", "text", "kind",
-                    F.coalesce(F.col("key") == "items", F.lit(False)).alias("under_items")),
-            f"{work_path}/nodes/level={level}")
-    result = found[0] if found else None
-    for part in found[1:]:
-        result = result.unionByName(part)
-    if result is None:
-        spark = bodies.sparkSession
-        result = spark.createDataFrame([], "fetch_id bigint, src string, dst string")
-    return result
+        under = F.coalesce(F.col("key") == "items", F.lit(False))
+        nodes = children.where(F.col("kind").isin("object", "array") & (under | F.col("text").contains('"items":'))).select(
+            "fetch_id", "src", "text", "kind", under.alias("under_items"))
+        if nodes.isEmpty():
+            break
+    # A value of items is put under that name again, so that it counts as one.
+    rest = nodes.select("fetch_id", "src", F.when(F.col("under_items"), F.concat(F.lit('{"items":'), "text", F.lit("}")))
+                        .otherwise(F.col("text")).alias("deep")).withColumn("deep", jb.unmark_numbers(F.col("deep")))
+    deep = read.where(F.col("deep").isNotNull()).select("fetch_id", "src", "deep").unionByName(rest)
+    found.append(deep.select("fetch_id", "src", F.explode(jb.member_children(F.col("deep"), "items")).alias("dst"))
+                 .where(F.col("dst").isNotNull()))
+    return reduce(DataFrame.unionByName, found)

@@ -39,20 +39,14 @@ def filter_errors_field(responses: DataFrame) -> DataFrame:
     Unlike ``filter_errors``, the word error inside list data does no harm;
     unparsable bodies and bodies that are not objects are dropped.
     """
-    variant = jb.strict_variant(F.col("body"))
-    keep = (
-        variant.isNotNull()
-        & jb.is_object_text(F.col("body"))
-        & ~jb.has_top_level_member(variant, "error")
-    )
-    return responses.where(F.coalesce(keep, F.lit(False)))
+    keep = jb.is_object_text(F.col("_json")) & ~jb.has_top_level_member(jb.strict_variant(F.col("_json")), "error")
+    return jb.with_json(responses).where(keep).select(responses.columns)
 
 
 def with_items(responses: DataFrame) -> DataFrame:
     """Add ``valid`` (strict JSON) and ``items`` (the list at response.items) columns."""
-    valid = jb.is_strict_json(F.col("body"), F.col("fetch_id"))
-    return (responses.withColumn("valid", valid)
-            .withColumn("items", jb.response_items(F.col("body"), F.col("valid"))))
+    return (jb.with_json(responses).withColumn("valid", F.col("_json").isNotNull())
+            .withColumn("items", jb.response_items(F.col("_json"), F.col("_cut"))).drop("_json", "_cut"))
 
 
 def extract_items(responses: DataFrame, keep_columns: tuple[str, ...] = (), unique: bool = True) -> DataFrame:
@@ -90,8 +84,8 @@ def response_outcomes(responses: DataFrame, keep_columns: tuple[str, ...] = ())
 
 def declared_count_mismatch(responses: DataFrame) -> DataFrame:
     """Accepted lists whose declared count is missing or differs from the list length."""
-    lists = accepted_lists(responses, keep_columns=("body",), unique=False)
-    declared = jb.declared_count(jb.strict_variant(F.col("body")))
+    lists = jb.with_json(accepted_lists(responses, keep_columns=("body",), unique=False))
+    declared = jb.declared_count(jb.strict_variant(F.col("_json")))
     return (unique_fetches(lists.select("fetch_id", "user_id", declared.alias("declared"),
                                         F.size("items").alias("n_items")))
             .where(F.col("declared").isNull() | (F.col("declared") != F.col("n_items"))))

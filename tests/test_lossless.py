@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from friendwalk.functions.times import utc_day, utc_hour
 from friendwalk.operators.find_items import find_items
-from friendwalk.operators.responses import declared_count_mismatch, extract_items, response_outcomes
+from friendwalk.operators.responses import (declared_count_mismatch, extract_items, filter_errors_field,
+                                            response_outcomes)
 from friendwalk.plans import components, reach, traversal
 from friendwalk.sources.tables import FRIEND_RESPONSES, read_table_stream
 from friendwalk.streaming import crawl
@@ -98,11 +99,46 @@ def test_numbers_keep_their_digits(spark, workdir):
     assert [(r["fetch_id"], r["declared"]) for r in declared_count_mismatch(rows).collect()] == [(0, 5)]
 
 
-def test_valid_json_beyond_the_parser_fails_by_name(spark):
-    # Made-up nesting, valid but deeper than the parser goes.
-    deep = captures(spark, '{"response":{"items":[' + "[" * 1100 + "]" * 1100 + "]}}")
-    with pytest.raises(Exception, match="fetch_id 0"):
-        response_outcomes(deep).collect()
+def test_deep_bodies_keep_their_lists(spark, workdir):
+    # Made-up nesting, deeper than Spark's parsers follow.
+    nest = lambda n, inner="": "[" * n + inner + "]" * n
+    deep = nest(1100, '{"items":[1.50,"a]\\"[",-0],"k":' + nest(900) + "}")
+    body = ' {"response":{"count":3,"items":[7, ' + deep + ', "7"]},"mirror":[' + nest(3) + "]} "
+    bad = [body[:-2], body.replace("1.50", "1.50,"), body + "1", body.replace('"k"', '"items"'), body.replace("]}]", "}]]"), nest(1500) + "]",
+           "]" + nest(1500) + "["]
+    rows = captures(spark, body, nest(5000), *bad)
+    assert [r["outcome"] for r in response_outcomes(rows).orderBy("fetch_id").collect()] == (
+        ["accepted", "no_list"] + ["bad_json"] * len(bad))
+    assert extract_items(rows).where("fetch_id = 0").first()["items"] == ["7", deep, "7"]
+    assert [r["fetch_id"] for r in filter_errors_field(rows).collect()] == [0]
+    assert declared_count_mismatch(rows).count() == 0
+
+
+def test_items_are_found_below_the_parsers_depth(spark, workdir):
+    # Made-up nesting; the inner list lies in the third layer.
+    deep = "[" * 850 + '{"items":{"a":[1.0],"b":null,"c":-0}}' + "]" * 850
+    found = find_items(captures(spark, '{"x":1,"items":[' + deep + ',"s"]}'), workdir).collect()
+    assert sorted(r["dst"] for r in found) == sorted([deep, "s", "[1.0]", "-0"])
+
+
+def test_a_long_list_cut_short_is_bad_json(spark):
+    # Made-up friends.
+    friends = ",".join('{"id":%d,"note":"[{"}' % k for k in range(1000))
+    whole = '{"response":{"items":[' + friends + "]}}"
+    rows = captures(spark, whole, whole[:-3], whole[:-4], '{"response":{"items":[' + "9" * 1500 + "]}}")
+    found = response_outcomes(rows).orderBy("fetch_id").collect()
+    assert [(r["outcome"], r["n_items"]) for r in found] == [("accepted", 1000), ("bad_json", None), ("bad_json", None), ("accepted", 1)]
+
+
+def test_a_body_of_many_megabytes_is_read_whole(spark):
+    # Made-up ids.
+    items = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1_700_000)), lambda k: F.lit("1234567890")), ",")
+    rows = captures(spark, "").withColumn("body", F.concat(F.lit('{"response":{"items":['), items, F.lit("]}}")))
+    assert response_outcomes(rows).first()["n_items"] == 1_700_000
+
+
+def test_negative_zero_keeps_its_text(spark):
+    assert extract_items(captures(spark, '{"response":{"items":[-0,10]}}')).first()["items"] == ["-0", "10"]
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
