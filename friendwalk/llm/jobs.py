@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendwalk.llm import (byte_pairs, line_windows, near_duplicates, packing, personal_data, phrase_prints,
-                            quality_trees, quality_words, sharding, token_counts)
+from friendwalk.llm import (best_fit, byte_pairs, collocations, line_windows, near_duplicates, packing, personal_data,
+                            phrase_prints, quality_trees, quality_words, sharding, token_counts)
 from friendwalk.llm.texts import read_documents, read_labels
 from friendwalk.session import scratch_path
 
@@ -66,7 +66,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds personal data, with counts by kind."""
     marked = personal_data.with_personal_spans(read_documents(spark, tables_dir).select("doc_id", "text"))
     spans = F.col("personal_spans")
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{name}")
+    counts = [personal_data.count_of(spans, k).alias(f"n_{name}")
               for k, name in enumerate(personal_data.BASE_KINDS)]
     base = personal_data.written(F.filter(spans, lambda s: s["rank"] < len(personal_data.BASE_KINDS)))
     return marked.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"),
@@ -97,3 +97,15 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     cleaned = line_windows.remove_repeated_passages(read_documents(spark, tables_dir).select("doc_id", "text"),
                                                     scratch_path(spark, "line-windows"))
     return cleaned.select("doc_id", "n_removed_lines", "text")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return collocations.mine_collocations(read_documents(spark, tables_dir), scratch_path(spark, "phrases"))
+
+
+def best_fit_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where whole documents lie in as few sequences of 2048 tokens as best-fit decreasing needs."""
+    pieces = best_fit.pack_best_fit(read_documents(spark, tables_dir), token_counts.tokenizer_file("word_bpe_49k.json"),
+                                    scratch_path(spark, "best-fit"))
+    return pieces.drop("ids")

@@ -114,13 +114,44 @@ KINDS = (
 BASE_KINDS = tuple(k.name for k in KINDS[:4])
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def gathered(items: Column, start: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """The arrays of ``kind`` that ``step`` gives for each item in order, joined into one.
+
+    ``step`` takes the state and an item and returns the next state and an
+    array. Items are worked through in blocks of about the square root of
+    their number, since adding to an array copies it.
+    """
+    def block(state: Column, part: Column) -> Column:
+        def add(inner: Column, item: Column) -> Column:
+            carry, more = step(inner["carry"], item)
+            return F.struct(carry.alias("carry"), F.concat(inner["out"], more).alias("out"))
+
+        done = F.aggregate(part, F.struct(state["carry"].alias("carry"), F.array().cast(f"array<{kind}>").alias("out")), add)
+        return bound(done, lambda d: F.struct(
+            d["carry"].alias("carry"), F.concat(state["out"], F.array(d["out"])).alias("out")))
+
+    def run(found: Column) -> Column:
+        size = F.greatest(F.lit(64), F.ceil(F.sqrt(F.size(found)))).cast("int")
+        parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(found) / size).cast("int")),
+                            lambda k: F.slice(found, k * size + 1, size))
+        return F.aggregate(parts, F.struct(start.alias("carry"), F.array().cast(f"array<array<{kind}>>").alias("out")),
+                           block, lambda state: F.flatten(state["out"]))
+
+    return bound(items, run)
+
+
 def spans_of(text: Column, rank: int, min_score: float) -> Column:
     """The confirmed spans of one kind in a text, in order."""
     kind = KINDS[rank]
     found = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
 
-    def step(state: Column, x: Column) -> Column:
+    def step(state: Column, x: Column) -> tuple[Column, Column]:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
         before = F.substring(F.concat(state["before"], x["gap"]), -NEARBY, NEARBY)
@@ -129,23 +160,32 @@ def spans_of(text: Column, rank: int, min_score: float) -> Column:
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                         F.lit(kind.name).alias("kind"), F.least(score, F.lit(1.0)).alias("score"))
         kept = kind.valid(x["value"]) if rank < 4 else kind.valid(x["value"]) & (score >= min_score)
-        return F.struct(end.alias("at"), F.substring(F.concat(before, x["value"]), -NEARBY, NEARBY).alias("before"),
-                        F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        after = F.substring(F.concat(before, x["value"]), -NEARBY, NEARBY)
+        return F.struct(end.alias("at"), after.alias("before")), F.when(kept, F.array(span)).otherwise(F.array()).cast(SPANS)
 
-    none = F.array().cast(SPANS)
-    spans = F.aggregate(F.filter(found, lambda x: x["value"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("spans")), step, lambda state: state["spans"])
-    return F.when(kind.present(text), spans.cast(SPANS)).otherwise(none)
+    spans = gathered(F.filter(found, lambda x: x["value"].isNotNull()), F.struct(F.lit(0).alias("at"), F.lit("").alias("before")),
+                     SPANS.removeprefix("array<").removesuffix(">"), step)
+    return F.when(kind.present(text), spans).otherwise(F.array().cast(SPANS))
+
+
+def _with_spans(documents: DataFrame, name: str, min_score: float) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    found = F.concat(*[spans_of(text, k, min_score) for k in range(len(KINDS))])
+    return documents.withColumn(name, F.array_sort(found))
 
 
 def with_personal_spans(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     """``documents`` plus ``personal_spans``: start, rank of the kind, end, kind and score, by start.
 
-    A null or empty text has none. Spans of different kinds may overlap.
+    A null or empty text has none. Spans of different kinds may overlap. An
+    existing column of that name is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = F.concat(*[spans_of(text, k, min_score) for k in range(len(KINDS))])
-    return documents.withColumn("personal_spans", F.array_sort(found))
+    return _with_spans(documents, "personal_spans", min_score)
+
+
+def count_of(spans: Column, rank: int) -> Column:
+    """Number of spans of the kind with this rank."""
+    return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long")
 
 
 def written(spans: Column) -> Column:
@@ -154,23 +194,37 @@ def written(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """``text`` with every span replaced by its kind in brackets; overlapping spans become one, named by the first."""
+    # A text's characters are counted from its start, so it is cut from short pieces.
+    size = 1_000
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+
+    def mask(short: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / size).cast("int")
+            near = F.array_join(F.slice(short, first + 1, F.floor(end / size).cast("int") - first + 1), "")
+            return F.substring(near, start - first * size + 1, end - start)
+
+        def step(at: Column, s: Column) -> tuple[Column, Column]:
+            mark = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            return F.greatest(at, s["end"]), F.when(s["start"] >= at, F.array(between(at, s["start"]), mark)).otherwise(F.array())
+
+        end = F.length(text)
+        last = F.struct(end.alias("start"), F.lit(0).alias("rank"), end.alias("end"), F.lit("").alias("kind"),
+                        F.lit(0.0).alias("score"))
+        parts = gathered(F.concat(spans, F.array(last)), F.lit(0), "string", step)
+        return F.array_join(F.slice(parts, 1, F.size(parts) - 1), "")
+
+    return bound(pieces, mask)
+
+
 def redact(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     """``documents`` with every personal span of the text replaced by its kind in brackets, as in ``[EMAIL]``.
 
     Overlapping spans become one, named by the first. All rows and columns
     stay; null texts stay null.
     """
-    text = F.col("text")
-
-    def step(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        parts = F.concat(state["parts"], F.array(between, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], parts).otherwise(state["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    cleaned = F.aggregate("personal_spans", start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    marked = with_personal_spans(documents, min_score)
-    return (marked.withColumn("text", F.when(F.size("personal_spans") > 0, cleaned).otherwise(text))
-            .select(documents.columns))
+    marked = _with_spans(documents, "_spans", min_score)
+    text = F.when(F.size("_spans") > 0, masked(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
+    return marked.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns])
