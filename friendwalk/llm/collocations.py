@@ -34,7 +34,7 @@ BREAK = b"\xff"  # no byte of UTF-8; stands for what ends a piece of text
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TO_PIECES = bytes.maketrans(PIECE_ENDS + bytes(range(65, 91)), BREAK * len(PIECE_ENDS) + bytes(range(97, 123)))
 SET_BITS = 26  # the bit set of frequent phrases has 2 ** 26 bits, 8 MB
-FILTER_ROWS = 2_000_000  # entries that a task's filter holds before it is handed on
+FILTER_ROWS = 500_000  # entries that a task's filter holds before it is handed on
 FREQUENT = "lang string, phrase binary, n long"
 
 
