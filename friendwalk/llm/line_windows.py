@@ -27,7 +27,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,8 +123,13 @@ def repeated_windows(documents: DataFrame, work_path: str) -> DataFrame:
 
     rows = documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, text_crc long, start int, size int, low long, high int")
-    at = F.struct("doc_id", "text_crc", "start")
-    later = rows.withColumn("first", F.min(at).over(Window.partitionBy("low", "high"))).where(at != F.col("first"))
+    # One number orders the places, so that the first place of a very common window is found where its rows are.
+    place = (F.coalesce("doc_id", F.lit(-(1 << 63))).cast("decimal(20,0)") * F.lit(1 << 58).cast("decimal(18,0)")
+             + (F.col("text_crc") % (1 << 27) * (1 << 31) + F.col("start")).cast("decimal(20,0)")).cast("decimal(38,0)")
+    rows = materialize(rows.withColumn("place", place), f"{work_path}/rows")
+    first = rows.groupBy("low", "high").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Only repeated windows meet again, in a join that splits common ones.
+    later = rows.join(first, ["low", "high"]).where(F.col("place") != F.col("first"))
     found = later.groupBy("doc_id", "text_crc").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
     return materialize(found, f"{work_path}/windows")
 
@@ -142,7 +147,7 @@ def remove_repeated_passages(documents: DataFrame, work_path: str) -> DataFrame:
     kept = [f for f in documents.schema.fields if f.name.lower() != "n_removed_lines"]
     crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     joined = (documents.join(found, documents["doc_id"].eqNullSafe(found["_id"]) & (crc == found["_crc"]), "left")
-              .select(*[documents[f"`{f.name}`"] for f in kept], "_windows"))
+              .select(*[documents[f"`{f.name}`"] for f in kept], found["_windows"]))
     at = [f.name for f in kept].index("text")
     schema = T.StructType([*kept, T.StructField("n_removed_lines", T.LongType())])
 

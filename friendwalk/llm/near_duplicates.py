@@ -227,5 +227,5 @@ def keep_one_of_each_group(documents: DataFrame, work_path: str, **options) -> D
     order = F.struct(F.col("doc_id").isNull(), *row)
     first = (near_duplicate_groups(documents, work_path, **options)
              .groupBy("root").agg(F.min(order).alias("first")).select("first._id", "first._hash"))
-    keyed = documents.select("*", row[0], F.xxhash64("text").alias("_hash"))
-    return keyed.join(first, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select(documents.columns)
+    keyed = documents.select(F.struct("*").alias("row"), row[0], F.xxhash64("text").alias("_hash"))
+    return keyed.join(first, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select("row.*")

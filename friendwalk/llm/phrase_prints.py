@@ -103,16 +103,18 @@ def as_hex(sketches: np.ndarray) -> list[str]:
     return [x.tobytes().hex() for x in sketches.astype(">u2")]
 
 
-def with_next_text(documents: DataFrame, compute, fields: str, n_ranges: int = 1000) -> DataFrame:
+def with_next_text(documents: DataFrame, compute, fields: str, range_bytes: int = 256 << 20) -> DataFrame:
     """``doc_id`` and the ``fields`` that ``compute(texts, next_texts)`` gives for documents in id order.
 
     The document after the last is the first. Ids are cut into ranges at
-    approximate quantiles; each range also gets a copy of the next range's
+    approximate quantiles, at least 1000 and one for every ``range_bytes`` of text; each range also gets a copy of the next range's
     first document, so every range is worked off by itself, as a stream of
     rows. Null texts are empty, null ids come first, and rows with the same id
     follow each other by text.
     """
     ids = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_ranges = max(1000, -(-size // range_bytes))
     low, cuts = documents.select(ids.alias("id")).agg(
         F.min("id"), F.percentile_approx("id", [k / n_ranges for k in range(1, n_ranges)], 10 * n_ranges)).first()
     firsts = sorted({low, *(cuts or [])} - {None})

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from friendwalk.llm.sharding import write_shards
 from friendwalk.llm.texts import read_documents
 from tests.conftest import tables
 
@@ -31,3 +34,19 @@ def test_empty_documents_pass_through_every_stage(spark, workdir):
         function(spark, docs, folder).write.parquet(f"{workdir}/{k}")
         docs = spark.read.parquet(f"{workdir}/{k}")
         assert docs.count() == 0
+
+
+def test_stages_keep_further_columns_under_any_name(spark, workdir):
+    folder = tables("sf0.001")
+    names = ["score", "predicted", "held_out", "n_removed_lines", "_windows", "_crc", "_id", "_hash", "row", "root", "text_hash",
+             "fingerprint", "personal_spans", "_spans", "range", "size", "label", "_whole_text"]
+    docs = read_documents(spark, folder)
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(name), "doc_id"))
+    for _, function in corpus_pipeline.STAGES[:-1]:
+        kept = function(spark, docs, folder)
+        assert kept.columns == docs.columns and kept.count() > 0
+        assert kept.where(" OR ".join(f"{n} <> concat('{n}', doc_id)" for n in names)).isEmpty()
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() > 0
+    write_shards(docs, f"{workdir}/shards", f"{workdir}/work")
+    assert set(spark.read.parquet(f"{workdir}/shards").columns) == {*docs.columns, "shard"}
