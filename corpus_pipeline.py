@@ -8,6 +8,9 @@ lost executor costs part of one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,22 @@ from friendwalk.llm.token_counts import tokenizer_file
 from friendwalk.session import materialize, scratch_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeps_further_columns(stage: Stage) -> Stage:
+    """The stage with columns beyond ``COLUMNS`` under names that no operator uses, so that it can't replace them."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = {c: c if c in COLUMNS else f"further_column_{k}" for k, c in enumerate(docs.columns)}
+        kept = stage(spark, docs.withColumnsRenamed(names), sf_dir)
+        return kept.withColumnsRenamed({new: old for old, new in names.items()})
+
+    return run_stage
+
+
+@keeps_further_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; it learns from the labelled ones among ``docs``."""
     model = fit_quality_words(docs, read_labels(spark, sf_dir))
@@ -33,16 +52,19 @@ def with_true_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
+@keeps_further_columns
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document already holds."""
     return with_true_length(remove_repeated_passages(docs, scratch_path(spark, "line-windows")).select(docs.columns))
 
 
+@keeps_further_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group."""
     return keep_one_of_each_group(docs, scratch_path(spark, "simhash"), shingle_words=3, max_distance=2)
 
 
+@keeps_further_columns
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
     return with_true_length(redact(docs))
