@@ -30,8 +30,8 @@ Micro-batch ``b`` (``foreachBatch``):
 
 A replayed batch therefore neither emits an id twice nor loses one, and a
 restart resumes from the checkpoint. Every ``COMPACT_EVERY`` micro-batches
-the visited epochs so far are compacted into one folder, so the set each
-hop reads stays a few folders however long the crawl runs. Message ids are looked up whether or
+the visited epochs so far are compacted into one folder, by hash bucket of the
+id; a micro-batch reads only the buckets that its ids fall into. Message ids are looked up whether or
 not they were visited; they are emitted only when some looked-up id lists
 them and they are not visited yet. An empty batch publishes nothing, so the
 loop goes idle once a hop finds no new id.
@@ -52,10 +52,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from friendwalk.operators.visited import add_visited
-from friendwalk.plans.traversal import frontier_buckets, id_bucket
+from friendwalk.plans.traversal import bucket_edges, frontier_buckets
 from friendwalk.sources import topic
 from friendwalk.sources.tables import MAX_FILE_AGE
-from friendwalk.streaming.epochs import EpochTable, ensure_dir, hadoop_fs, is_committed
+from friendwalk.streaming.epochs import ensure_dir, hadoop_fs, is_committed
+from friendwalk.streaming.keyed import KeyedEpochTable
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -81,7 +82,7 @@ class CrawlState:
         self.staging = f"{self.root}/staging"
         self.friends = f"{self.root}/friends-{n_buckets}"
         self.checkpoint = f"{self.root}/checkpoint"
-        self.visited = EpochTable(f"{self.root}/visited", ID_SCHEMA)
+        self.visited = KeyedEpochTable(f"{self.root}/visited", ID_SCHEMA)
 
     def prepare(self, spark: SparkSession, edges: DataFrame, visited_ids: DataFrame | None) -> None:
         """Write the friend lookup table and the initial visited set, once per state folder."""
@@ -91,12 +92,10 @@ class CrawlState:
             if name.startswith("friends-") and is_committed(spark, f"{self.root}/{name}"):
                 self.friends, self.n_buckets = f"{self.root}/{name}", int(name.removeprefix("friends-"))
         if not is_committed(spark, self.friends):
-            (edges.select("src", "dst", id_bucket(F.col("src"), self.n_buckets).alias("bucket"))
-             .repartition("bucket")
-             .write.partitionBy("bucket").parquet(self.friends))
+            bucket_edges(edges, self.friends, self.n_buckets)
         initial = (visited_ids.select("id").where(F.col("id").isNotNull()).distinct()
                    if visited_ids is not None else spark.createDataFrame([], ID_SCHEMA))
-        self.visited.write(initial, 0)
+        self.visited.start(initial)
         ensure_dir(spark, self.frontier)
         ensure_dir(spark, self.staging)
 

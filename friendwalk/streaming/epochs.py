@@ -76,16 +76,20 @@ class EpochTable:
             found.setdefault(epoch, f"{self.path}/{name}")
         return found
 
+    def compacted_folder(self, upto: int) -> str:
+        return f"{self.path}/{_COMPACT}{upto:012d}"
+
+    def new_folder(self, spark: SparkSession, target: str) -> str:
+        """``target``, or a fresh name beside it when an earlier attempt left it behind."""
+        fs, hpath = hadoop_fs(spark, target)
+        return f"{target}.{uuid.uuid4().hex[:12]}" if fs.exists(hpath) else target
+
     def write(self, df: DataFrame, epoch: int) -> bool:
         """Write ``df`` as epoch ``epoch`` unless that epoch is committed; True when written."""
         spark = df.sparkSession
-        target = self._folder(epoch)
         if epoch in self.committed(spark):
             return False
-        fs, hpath = hadoop_fs(spark, target)
-        if fs.exists(hpath):
-            target = f"{target}.{uuid.uuid4().hex[:12]}"
-        df.write.parquet(target)
+        df.write.parquet(self.new_folder(spark, self._folder(epoch)))
         return True
 
     def compactions(self, spark: SparkSession) -> dict[int, str]:
@@ -101,27 +105,33 @@ class EpochTable:
                 found.setdefault(int(name[len(_COMPACT):].split(".")[0]), f"{self.path}/{name}")
         return found
 
+    def save_compacted(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the rows of every committed epoch up to ``upto`` as one folder."""
-        target = f"{self.path}/{_COMPACT}{upto:012d}"
-        if is_committed(spark, target):
-            return
-        fs, hpath = hadoop_fs(spark, target)
-        rows = self.read(spark, before=upto + 1)
-        if fs.exists(hpath):
-            target = f"{target}.{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(target)
+        if upto not in self.compactions(spark):
+            self.save_compacted(self.read(spark, before=upto + 1), self.new_folder(spark, self.compacted_folder(upto)))
+
+    def folders(self, spark: SparkSession, before: int | None = None) -> tuple[str | None, list[str]]:
+        """The compacted folder to start from, if any, and those of the epochs after it."""
+        compacted = {u: f for u, f in self.compactions(spark).items() if before is None or u < before}
+        start = max(compacted, default=None)
+        return compacted.get(start), [f for e, f in sorted(self.committed(spark).items())
+                                      if (start is None or e > start) and (before is None or e < before)]
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All committed epochs' rows, or those of epochs below ``before``."""
-        usable = [u for u in self.compactions(spark) if before is None or u < before]
-        start = max(usable) if usable else None
-        folders = [self.compactions(spark)[start]] if start is not None else []
-        folders += [f for e, f in sorted(self.committed(spark).items())
-                    if (start is None or e > start) and (before is None or e < before)]
-        if not folders:
+        base, latest = self.folders(spark, before)
+        if not base and not latest:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*folders)
+        # A compacted folder may have subfolders.
+        reader = spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*([base] if base else []), *latest)
+
+    def unseen(self, rows: DataFrame, before: int) -> DataFrame:
+        """The rows whose ``id`` no epoch below ``before`` holds."""
+        return rows.join(self.read(rows.sparkSession, before=before).select("id"), "id", "left_anti")
 
     def read_latest(self, spark: SparkSession) -> DataFrame:
         """The rows of the highest committed epoch (empty when none)."""

@@ -1,10 +1,10 @@
 """The continuous crawl that asks a service for the friends of every consumed id.
 
 It closes its loop through published records like ``streaming.crawl``, and
-keeps two more tables per micro-batch in its state folder: ``answers/``, the
+keeps three more tables per micro-batch in its state folder: ``answers/``, the
 service's answers, written before their friends are used, so that no id is
-asked again after a stop or a replay; and ``visited/``, the ids that became
-known, with a mark on those to publish. A replayed micro-batch finds both and
+asked again after a stop or a replay; ``asked/``, their ids; and ``visited/``, the ids that became
+known, with a mark on those to publish. A replayed micro-batch finds them and
 publishes the same ids.
 """
 
@@ -17,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from friendwalk.plans.live import ANSWER, ANSWER_COLUMNS, Resolve, friends_of
 from friendwalk.sources import topic
-from friendwalk.streaming.crawl import COMPACT_EVERY, CrawlState, publish
+from friendwalk.streaming.crawl import COMPACT_EVERY, ID_SCHEMA, CrawlState, publish
 from friendwalk.streaming.epochs import EpochTable, ensure_dir, hadoop_fs
+from friendwalk.streaming.keyed import KeyedEpochTable
 
 
 class LiveCrawlState(CrawlState):
@@ -26,7 +27,8 @@ class LiveCrawlState(CrawlState):
 
     def __init__(self, root: str):
         super().__init__(root)
-        self.visited = EpochTable(f"{self.root}/visited", T.StructType.fromDDL("id string, found boolean"))
+        self.visited = KeyedEpochTable(f"{self.root}/visited", T.StructType.fromDDL("id string, found boolean"))
+        self.asked = KeyedEpochTable(f"{self.root}/asked", ID_SCHEMA)
         self.answers = EpochTable(f"{self.root}/answers", T.StructType.fromDDL(ANSWER))
 
     def reached(self, spark: SparkSession) -> DataFrame:
@@ -45,19 +47,21 @@ def live_micro_batch(state: LiveCrawlState, resolve: Resolve, batch: DataFrame,
         return
     ids = batch.select("id").where(F.col("id") != "").distinct()
     if epoch not in state.answers.committed(spark):
-        unanswered = ids.join(state.answers.read(spark, before=epoch).select("id"), "id", "left_anti")
-        state.answers.write(resolve(unanswered).select(*ANSWER_COLUMNS), epoch)
+        state.answers.write(resolve(state.asked.unseen(ids, before=epoch)).select(*ANSWER_COLUMNS), epoch)
     answers = spark.read.schema(ANSWER).parquet(state.answers.committed(spark)[epoch])
+    state.asked.write(answers.select("id"), epoch)
     known = friends_of(answers).withColumn("found", F.lit(True))
     if mark_seeds:
         known = known.join(ids, "id", "left_anti").unionByName(ids.withColumn("found", F.lit(False)))
-    state.visited.write(known.join(state.visited.read(spark, before=epoch).select("id"), "id", "left_anti"), epoch)
+    if epoch not in state.visited.committed(spark):
+        state.visited.write(state.visited.unseen(known, before=epoch), epoch)
     new = (spark.read.schema(state.visited.schema).parquet(state.visited.committed(spark)[epoch])
            .where("found").select("id"))
     if not new.isEmpty():
         publish(spark, state, new, epoch)
     if (epoch + 1) % COMPACT_EVERY == 0:
         state.visited.compact(spark, epoch)
+        state.asked.compact(spark, epoch)
 
 
 def start_live_crawl(messages: DataFrame, resolve: Resolve, state_dir: str, *, mark_seeds: bool = True,
