@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from friendwalk.operators import approx, edges as edge_ops, history, responses as resp
 from friendwalk.operators import sets, topic_checks, visited as visited_ops
 from friendwalk.operators.find_items import find_items as find_items_walk
-from friendwalk.plans import components, live, reach, standing, traversal
+from friendwalk.plans import components, cores, live, reach, standing, traversal
 from friendwalk.session import materialize, scratch_path
 from friendwalk.sources import topic
 from friendwalk.sources.tables import read_table
@@ -447,6 +447,11 @@ def triangle_counts(spark, tables_dir):
     return standing.triangle_counts(edges_table(spark, tables_dir), scratch_path(spark, "triangles"))
 
 
+def core_numbers(spark, tables_dir):
+    """How deep each id lies in the densely linked core of the friend graph."""
+    return cores.core_numbers(edges_table(spark, tables_dir), scratch_path(spark, "cores"))
+
+
 def seed_turnaround(spark, tables_dir):
     """The first accepted friend list fetched after each seed request, and the wait for it."""
     return history.seed_turnaround(seed_requests(spark, tables_dir), accepted(spark, tables_dir, keep=("fetched_at",)))
