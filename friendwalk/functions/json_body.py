@@ -20,7 +20,9 @@ members sorted by key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,17 +175,20 @@ def is_strict_json(body: Column) -> Column:
     return strict_variant(body).isNotNull() | (F.coalesce(_may_be_deep(body), F.lit(False)) & layers(body).isNotNull())
 
 
-def with_json(rows: DataFrame) -> DataFrame:
-    """``rows`` plus ``_json`` and ``_cut``, read from ``body``.
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` in the expression once, so that it is neither planned nor computed again."""
+    return F.transform(F.array(value), use)[0]
+
 
-    ``_json`` is the body when it is strict JSON, else null. For a body deeper
-    than the parsers follow it is the outermost of its ``layers``, which
-    ``_cut`` holds; ``_cut`` is null for all others.
+def read_json(body: Column) -> Column:
+    """``text`` and ``cut`` of a body that is strict JSON, else null.
+
+    ``text`` is the body itself and ``cut`` null. For a body deeper than the
+    parsers follow, ``cut`` has its ``layers`` and ``text`` the outermost one.
     """
-    return (rows.withColumn("_parses", strict_variant(F.col("body")).isNotNull())
-            .withColumn("_cut", F.when(~F.col("_parses") & _may_be_deep(F.col("body")), layers(F.col("body"))))
-            .withColumn("_json", F.when(F.col("_parses"), F.col("body")).otherwise(F.element_at("_cut", -1)))
-            .drop("_parses"))
+    whole = F.struct(body.alias("text"), F.lit(None).cast("array<string>").alias("cut"))
+    deep = bound(layers(body), lambda cut: F.when(cut.isNotNull(), F.struct(F.element_at(cut, -1).alias("text"), cut.alias("cut"))))
+    return F.when(strict_variant(body).isNotNull(), whole).when(_may_be_deep(body), deep)
 
 
 def mark_numbers(body: Column) -> Column:
@@ -206,11 +211,13 @@ def is_object_text(body: Column) -> Column:
     return F.substring(trimmed(body), 1, 1) == "{"
 
 
-def response_items(text: Column, cut: Column) -> Column:
-    """The list at member items of top-level member response, or null; takes the columns of ``with_json``."""
-    items = F.from_json(mark_numbers(text), ITEMS_SCHEMA, STRICT).getField("response").getField("items")
-    return F.when(cut.isNull(), F.transform(items, unmark_numbers)).otherwise(
-        F.transform(items, lambda item: whole_text(item, cut)))
+def response_items(read: Column) -> Column:
+    """The list at member items of top-level member response, or null; takes a result of ``read_json``."""
+    def items(json: Column) -> Column:
+        found = F.from_json(mark_numbers(json["text"]), ITEMS_SCHEMA, STRICT)["response"]["items"]
+        return F.transform(found, lambda item: whole_text(item, json["cut"]))
+
+    return bound(read, items)
 
 
 def declared_count(variant: Column) -> Column:

@@ -76,9 +76,10 @@ def find_items(bodies: DataFrame, work_path: str) -> DataFrame:
     the shared file system for the per-level tables.
     """
     read = materialize(
-        jb.with_json(bodies.select("fetch_id", F.col("user_id").alias("src"), "body")).where(F.col("_json").isNotNull())
-        .select("fetch_id", "src", F.when(F.col("_cut").isNull(), jb.mark_numbers(F.col("_json"))).alias("text"),
-                F.when(F.col("_cut").isNotNull(), jb.whole_text(F.element_at("_cut", -1), F.col("_cut"))).alias("deep")),
+        bodies.select("fetch_id", F.col("user_id").alias("src"), jb.read_json(F.col("body")).alias("read"))
+        .where(F.col("read").isNotNull())
+        .select("fetch_id", "src", F.when(F.col("read.cut").isNull(), jb.mark_numbers(F.col("read.text"))).alias("text"),
+                F.when(F.col("read.cut").isNotNull(), jb.whole_text(F.col("read.text"), F.col("read.cut"))).alias("deep")),
         f"{work_path}/bodies")
     first = F.substring(jb.trimmed(F.col("text")), 1, 1)
     nodes = read.select("fetch_id", "src", "text",

@@ -39,14 +39,16 @@ def filter_errors_field(responses: DataFrame) -> DataFrame:
     Unlike ``filter_errors``, the word error inside list data does no harm;
     unparsable bodies and bodies that are not objects are dropped.
     """
-    keep = jb.is_object_text(F.col("_json")) & ~jb.has_top_level_member(jb.strict_variant(F.col("_json")), "error")
-    return jb.with_json(responses).where(keep).select(responses.columns)
+    keep = jb.bound(jb.read_json(F.col("body"))["text"], lambda text: (
+        jb.is_object_text(text) & ~jb.has_top_level_member(jb.strict_variant(text), "error")))
+    return responses.where(keep)
 
 
 def with_items(responses: DataFrame) -> DataFrame:
     """Add ``valid`` (strict JSON) and ``items`` (the list at response.items) columns."""
-    return (jb.with_json(responses).withColumn("valid", F.col("_json").isNotNull())
-            .withColumn("items", jb.response_items(F.col("_json"), F.col("_cut"))).drop("_json", "_cut"))
+    return (responses.withColumn("_read", jb.read_json(F.col("body")))
+            .withColumn("valid", F.col("_read").isNotNull())
+            .withColumn("items", jb.response_items(F.col("_read"))).drop("_read"))
 
 
 def extract_items(responses: DataFrame, keep_columns: tuple[str, ...] = (), unique: bool = True) -> DataFrame:
@@ -84,8 +86,8 @@ def response_outcomes(responses: DataFrame, keep_columns: tuple[str, ...] = ())
 
 def declared_count_mismatch(responses: DataFrame) -> DataFrame:
     """Accepted lists whose declared count is missing or differs from the list length."""
-    lists = jb.with_json(accepted_lists(responses, keep_columns=("body",), unique=False))
-    declared = jb.declared_count(jb.strict_variant(F.col("_json")))
+    lists = accepted_lists(responses, keep_columns=("body",), unique=False)
+    declared = jb.bound(jb.strict_variant(jb.read_json(F.col("body"))["text"]), jb.declared_count)
     return (unique_fetches(lists.select("fetch_id", "user_id", declared.alias("declared"),
                                         F.size("items").alias("n_items")))
             .where(F.col("declared").isNull() | (F.col("declared") != F.col("n_items"))))
