@@ -66,17 +66,27 @@ def friends_of(answers: DataFrame) -> DataFrame:
 
 
 def crawl_with_service(seeds: DataFrame, resolve: Resolve, work_path: str, *, max_depth: int | None = None,
-                       saved: DataFrame | None = None) -> DataFrame:
+                       saved: DataFrame | None = None, mark_seeds: bool = True,
+                       visited: DataFrame | None = None) -> DataFrame:
     """Every id reachable from ``seeds`` (``id``) through the service's answers: ANSWER and ``depth``.
 
     Null and empty seeds are ignored. Each returned id is asked once, those of
     the last hop included; ids in ``saved``, answers of an earlier crawl with
     one row per id, are not asked again. The crawl ends when a hop finds no new
     id, or at ``max_depth``.
+
+    mark_seeds: when false, only ids that some answer lists are returned, at
+             depth 1 or more. That includes seeds to which a path leads back;
+             they keep the answer they got as seeds.
+    visited: ``id`` set of an earlier crawl. Its ids are neither returned nor
+             asked, except for seeds.
     """
     spark = seeds.sparkSession
     answers_path = f"{work_path}/answers"
     frontier = materialize(seeds.select("id").where(F.col("id") != "").distinct(), f"{work_path}/found/0")
+    if visited is not None:
+        visited = materialize(visited.select("id").where(F.col("id") != "").distinct()
+                              .join(frontier, "id", "left_anti"), f"{work_path}/visited")
     depth = 0
     while True:
         if saved is None:
@@ -84,12 +94,21 @@ def crawl_with_service(seeds: DataFrame, resolve: Resolve, work_path: str, *, ma
         else:
             answers = (resolve(frontier.join(saved, "id", "left_anti")).select(*ANSWER_COLUMNS)
                        .unionByName(saved.select(*ANSWER_COLUMNS).join(frontier, "id", "left_semi")))
-        answers = materialize(answers.select(*ANSWER_COLUMNS), f"{answers_path}/depth={depth}")
+        answers = answers.select(*ANSWER_COLUMNS)
+        if depth or mark_seeds:
+            answers = materialize(answers, f"{answers_path}/depth={depth}")
+        else:
+            answers = materialize(answers, f"{work_path}/seed-answers")
+            materialize(answers.limit(0), f"{answers_path}/depth=0")
+            saved = answers if saved is None else answers.unionByName(
+                saved.select(*ANSWER_COLUMNS).join(frontier, "id", "left_anti"))
         asked = spark.read.schema(f"{ANSWER}, depth int").parquet(answers_path)
         if depth == max_depth:
             return asked
         depth += 1
-        frontier = materialize(friends_of(answers).join(asked.select("id"), "id", "left_anti"),
-                               f"{work_path}/found/{depth}")
+        found = friends_of(answers).join(asked.select("id"), "id", "left_anti")
+        if visited is not None:
+            found = found.join(visited, "id", "left_anti")
+        frontier = materialize(found, f"{work_path}/found/{depth}")
         if frontier.isEmpty():
             return asked

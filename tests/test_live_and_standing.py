@@ -54,6 +54,36 @@ def test_crawl_asks_a_service_once_per_id(spark, workdir):
     assert {r["id"]: r["depth"] for r in again.collect()} == depth
 
 
+@pytest.mark.parametrize(("mark_seeds", "max_depth"), [(True, None), (False, None), (False, 2), (False, 0)])
+def test_crawl_with_service_past_visited_ids(spark, workdir, mark_seeds, max_depth):
+    rng = random.Random(8)
+    friends = {str(k): [str(rng.randrange(40)) for _ in range(2)] for k in range(40)}
+    seeds, visited = {"1", "2"}, {"2", *map(str, range(30, 40))}
+    depth, frontier, hop = dict.fromkeys(seeds, 0) if mark_seeds else {}, seeds, 0
+    while frontier and hop != max_depth:
+        hop += 1
+        frontier = {f for u in frontier for f in friends[u]} - depth.keys() - (visited - seeds)
+        depth |= dict.fromkeys(frontier, hop)
+
+    answers = spark.createDataFrame(
+        [(k, 200, json.dumps({"response": {"items": v}}), None) for k, v in friends.items()], live.ANSWER)
+    asked = []
+
+    def resolve(ids):
+        asked.extend(r["id"] for r in ids.collect())
+        return answers.join(ids, "id", "left_semi")
+
+    table = spark.createDataFrame([(k,) for k in [*visited, None, "", "31"]], "id string")
+    for name, saved in (("fresh", None), ("saved", answers.where("id in ('1', '5', '6')"))):
+        asked.clear()
+        rows = live.crawl_with_service(
+            spark.createDataFrame([(k,) for k in seeds], "id string"), resolve, f"{workdir}/{name}", saved=saved,
+            max_depth=max_depth, mark_seeds=mark_seeds, visited=table).collect()
+        assert sorted((r["id"], r["depth"]) for r in rows) == sorted(depth.items())
+        assert all(json.loads(r["body"])["response"]["items"] == friends[r["id"]] for r in rows)
+        assert sorted(asked) == sorted((depth.keys() | seeds) - ({"1", "5", "6"} if saved is not None else set()))
+
+
 def test_replayed_crawl_stays_within_the_graph(spark):
     folder = tables("sf0.001")
     rows = {r["id"]: r for r in jobs.crawl_seeds_live(spark, folder).collect()}
