@@ -6,7 +6,9 @@ whose state says which kind of pre-token is open. Functions compose, and
 composing is associative, so the state before every character of a long
 string comes from a blocked scan over numpy arrays. A character starts a
 pre-token where the automaton says so. The slices are then encoded by
-merging byte pairs in rank order, once per distinct slice and task.
+merging byte pairs in rank order, once per distinct slice and task. The place
+of every slice is kept beside the ids, so any part of a text can be decoded
+from the ids of the slices it touches.
 
 The split equals this pattern's matches:
 ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``
@@ -23,11 +25,12 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from friendwalk.llm.texts import with_text_columns
@@ -154,8 +157,12 @@ def token_starts(points: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts.take(classes * np.uint8(8) + before))
 
 
-def piece_bounds(texts: list[str]) -> Iterator[tuple[bytes, list[int]]]:
-    """Per text, the UTF-8 bytes of a string that holds it, and the byte offsets at which its pre-tokens start and end."""
+def piece_bounds(texts: list[str]) -> Iterator[tuple[bytes, list[int], np.ndarray]]:
+    """Per text, where its pre-tokens start, and where the last one ends.
+
+    Yields the UTF-8 bytes of a string that holds the text, the places as
+    offsets in these bytes, and the same places as characters of the text.
+    """
     group: list[str] = []
     size = 0
     for text in [*texts, None]:
@@ -166,6 +173,7 @@ def piece_bounds(texts: list[str]) -> Iterator[tuple[bytes, list[int]]]:
             points[ends] = 0x110000
             starts = token_starts(points)
             at = np.searchsorted(starts, ends).tolist()
+            places = starts
             data = joined.encode("utf-8", "surrogatepass")
             if len(data) > len(joined):
                 points[ends] = 0
@@ -174,7 +182,7 @@ def piece_bounds(texts: list[str]) -> Iterator[tuple[bytes, list[int]]]:
             bounds = starts.tolist()
             first = 0
             for last in at:
-                yield data, bounds[first:last + 1]
+                yield data, bounds[first:last + 1], places[first:last + 1] - places[first]
                 first = last + 1
             group, size = [], 0
         if text is not None:
@@ -269,9 +277,27 @@ class PieceIds(dict):
         return packed
 
 
-def encode_texts(texts: list[str], cache: PieceIds) -> list[bytes]:
-    """Ids of each text, as little-endian 32-bit bytes."""
-    return [b"".join([cache[data[a:b]] for a, b in pairwise(bounds)]) for data, bounds in piece_bounds(texts)]
+class EncodedText(NamedTuple):
+    """A text's ids as little-endian 32-bit bytes, and its slices.
+
+    ``slice_chars`` holds the character at which each slice starts and
+    ``slice_ids`` the number of ids before it; both end with the text's total.
+    """
+
+    ids: bytes
+    slice_chars: np.ndarray
+    slice_ids: np.ndarray
+
+
+def encode_texts(texts: list[str], cache: PieceIds) -> list[EncodedText]:
+    """Ids and slices of each text."""
+    encoded = []
+    for data, bounds, places in piece_bounds(texts):
+        parts = [cache[data[a:b]] for a, b in pairwise(bounds)]
+        before = np.zeros(len(bounds), np.int32)
+        np.cumsum(np.fromiter(map(len, parts), np.int32, len(parts)) >> 2, out=before[1:])
+        encoded.append(EncodedText(b"".join(parts), places.astype(np.int32), before))
+    return encoded
 
 
 def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
@@ -279,6 +305,20 @@ def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def decode_part(text: EncodedText, start: int, end: int, tokens: dict[int, bytes]) -> str:
+    """Characters ``start`` to ``end`` (exclusive) of the text, from the ids of the slices that hold them.
+
+    Places outside the text are moved to its nearest end.
+    """
+    chars, before = text.slice_chars, text.slice_ids
+    start, end = max(start, 0), min(end, int(chars[-1]))
+    if start >= end:
+        return ""
+    first, last = np.searchsorted(chars, start, "right") - 1, np.searchsorted(chars, end)
+    held = decode_ids(text.ids[4 * before[first]:4 * before[last]], tokens).decode("utf-8", "replace")
+    return held[start - chars[first]:end - chars[first]]
+
+
 def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
     """``documents`` plus ``n_tokens`` and digests of the ids and of the bytes decoded from them.
 
@@ -291,7 +331,7 @@ def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
         cache, tokens = PieceIds(ranks), {k: token for token, k in ranks.items()}
 
         def compute(texts: list[str]) -> list:
-            ids = encode_texts(texts, cache)
+            ids = [encoded.ids for encoded in encode_texts(texts, cache)]
             return [[len(x) // 4 for x in ids], [hashlib.sha256(x).hexdigest() for x in ids],
                     [hashlib.sha256(decode_ids(x, tokens)).hexdigest() for x in ids]]
         return compute
@@ -300,12 +340,21 @@ def encode_and_decode(documents: DataFrame, path: str) -> DataFrame:
 
 
 def with_token_ids(documents: DataFrame, path: str) -> DataFrame:
-    """``documents`` plus ``ids``: each whole text's ids as an array."""
+    """``documents`` plus each whole text's ``ids``, and its slices as ``slice_chars`` and ``slice_ids``.
+
+    The slices are those of ``EncodedText``; ``with_decoded_part`` reads them.
+    A null text counts as empty. Columns with these names are replaced.
+    """
     def make():
         cache = PieceIds(load_ranks(path))
-        return lambda texts: [[np.frombuffer(x, "<u4").astype(np.int32) for x in encode_texts(texts, cache)]]
 
-    return with_text_columns(documents, "ids array<int>", make)
+        def compute(texts: list[str]) -> list:
+            encoded = encode_texts(texts, cache)
+            return [[np.frombuffer(e.ids, "<u4").astype(np.int32) for e in encoded],
+                    [e.slice_chars for e in encoded], [e.slice_ids for e in encoded]]
+        return compute
+
+    return with_text_columns(documents, "ids array<int>, slice_chars array<int>, slice_ids array<int>", make)
 
 
 def with_decoded_text(encoded: DataFrame, path: str) -> DataFrame:
@@ -317,3 +366,21 @@ def with_decoded_text(encoded: DataFrame, path: str) -> DataFrame:
             np.asarray(ids, "<u4").tobytes(), tokens).decode("utf-8", "replace"))
 
     return encoded.withColumn("text", decode("ids"))
+
+
+def with_decoded_part(encoded: DataFrame, path: str, start: Column, end: Column) -> DataFrame:
+    """``encoded`` plus ``part``: characters ``start`` to ``end`` (exclusive, from 0) of each row's text.
+
+    ``encoded`` comes from ``with_token_ids``; its texts are not needed. Only
+    the slices that hold the part are decoded. Places outside a text are moved
+    to its nearest end; a null place or null ids give a null part.
+    """
+    @F.pandas_udf("string")
+    def decode(ids: pd.Series, chars: pd.Series, before: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        tokens = {k: token for token, k in load_ranks(path).items()}
+        return pd.Series([
+            None if row[0] is None or pd.isna(row[3]) or pd.isna(row[4]) else decode_part(
+                EncodedText(np.asarray(row[0], "<u4").tobytes(), row[1], row[2]), int(row[3]), int(row[4]), tokens)
+            for row in zip(ids, chars, before, starts, ends)], dtype=object)
+
+    return encoded.withColumn("part", decode("ids", "slice_chars", "slice_ids", start.cast("int"), end.cast("int")))

@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from friendwalk.llm import byte_pairs, packing, token_counts
@@ -50,6 +51,21 @@ def test_decoded_text_equals_the_original(spark):
     assert all(r["text"] == r["original"] for r in byte_pairs.with_decoded_text(encoded, path).collect())
 
 
+def test_parts_of_texts_decode_from_their_slices(spark):
+    path = file("byte_bpe_multi_50k.tiktoken")
+    rows = odd_documents(spark).withColumn("original", F.coalesce("text", F.lit("")))
+    encoded = byte_pairs.with_token_ids(rows, path)
+    places = F.array(*[F.struct(F.floor(F.rand(k) * (F.length("original") + 3) - 1).alias("a"),
+                                F.floor(F.rand(k + 50) * 40 - 2).alias("n")) for k in range(20)])
+    asked = (encoded.select("*", F.explode(places).alias("at")).select("*", "at.a", (F.col("at.a") + F.col("at.n")).alias("b"))
+             .unionByName(encoded.select("*", F.lit(0).alias("a"), F.length("original").alias("b")), True)
+             .unionByName(encoded.select("*", F.lit(0).alias("a"), F.lit(None).cast("long").alias("b")), True))
+    found = byte_pairs.with_decoded_part(asked, path, F.col("a"), F.col("b")).select("original", "a", "b", "part").collect()
+    assert len(found) == 22 * rows.count()
+    for text, a, b, part in found:
+        assert part == (None if b is None else text[max(a, 0):max(b, 0)]), (text[:80], a, b)
+
+
 def test_token_counts_match_the_library(documents):
     path = file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
