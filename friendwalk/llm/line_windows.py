@@ -127,15 +127,15 @@ def repeated_windows(documents: DataFrame, work_path: str) -> DataFrame:
     # One number orders the places, so that the first place of a very common window is found where its rows are.
     place = (F.coalesce("doc_id", F.lit(-(1 << 63))).cast("decimal(20,0)") * F.lit(1 << 58).cast("decimal(18,0)")
              + (F.col("text_crc") % (1 << 27) * (1 << 31) + F.col("start")).cast("decimal(20,0)")).cast("decimal(38,0)")
-    rows = materialize(rows.withColumn("place", place), f"{work_path}/rows")
+    rows = materialize(rows, f"{work_path}/rows")
     window = ["low", "high"]
-    first = materialize(rows.groupBy(*window).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    first = materialize(rows.groupBy(*window).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
                         .where("n > 1"), f"{work_path}/first")
     # Only repeated windows meet again: common ones by broadcast, so that no task gets all rows of one.
     is_common = F.col("n") * MOST_COMMON > rows.count()
     common = F.broadcast(first.where(is_common).drop("n"))
     others = rows.join(common, window, "left_anti").join(first.where(~is_common).drop("n"), window)
-    later = rows.join(common, window).unionByName(others).where(F.col("place") != F.col("first"))
+    later = rows.join(common, window).unionByName(others).where(place != F.col("first"))
     found = later.groupBy("doc_id", "text_crc").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
     return materialize(found, f"{work_path}/windows")
 
