@@ -79,3 +79,28 @@ def test_triangles_are_counted_once_in_cells_of_any_size(spark, workdir, monkeyp
     expected = {number[i]: sum(b in linked[a] for a, b in combinations(linked[i], 2)) for i in linked}
     found = standing.count_triangles(spark.createDataFrame(links, "low long, high long"), cell_links).collect()
     assert {r["number"]: r["n"] for r in found} == {i: n for i, n in expected.items() if n}
+
+
+def test_ranking_with_leaps_is_exact(spark, workdir):
+    edges = random_edges(11) + [("x", "y"), ("y", "x"), ("x", "c3")]
+    ids = sorted({i for e in edges for i in e})
+    targets = defaultdict(list)
+    for a, b in edges:
+        targets[a].append(b)
+    value = dict.fromkeys(ids, 1.0)
+    for _ in range(300):
+        fresh = dict.fromkeys(ids, 1.0)
+        for a, b in edges:
+            fresh[b] += 0.85 * value[a] / len(targets[a])
+        value = fresh
+    total = sum(value.values())
+    found = {r["id"]: r["rank"] for r in
+             standing.rank_ids(spark.createDataFrame(edges, "src string, dst string"), workdir).collect()}
+    assert found.keys() == value.keys()
+    assert all(abs(found[i] * total / value[i] - 1) < 5e-4 for i in ids)
+
+
+def test_ranking_takes_few_rounds(spark, workdir):
+    edges = [("x", "x"), ("u", "v")]
+    standing.rank_ids(spark.createDataFrame(edges, "src string, dst string"), workdir)
+    assert not os.path.exists(f"{workdir}/30")  # without leaps, x takes over 60
