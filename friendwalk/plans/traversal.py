@@ -26,6 +26,11 @@ Beyond that a hop's ids are written first; only their buckets of the
 discovered ids are read, and few ids are broadcast, so that the discovered
 set is not shuffled for them.
 
+Most levels of a deep search come after its widest ones and follow a few long
+chains. Once many ids are discovered and a level is a tenth of the widest, the
+edges that still lead to new ids are written anew. They are few, and the hops
+after that read only them and the levels found since.
+
 On request (``track_origin``) every level also carries a ``parent`` (the
 smallest id one hop closer with an edge to it) and a ``seed`` (the smallest
 seed from which the id is reached in exactly ``depth`` edges), since both
@@ -42,6 +47,7 @@ from friendwalk.session import materialize
 
 DEFAULT_BUCKETS = 64
 FEW_IDS = 100_000  # as many ids may be broadcast
+EBB = 10  # edges are trimmed when a level has this many times fewer ids than the widest one
 
 ORIGIN_FIELDS = [T.StructField("parent", T.StringType()), T.StructField("seed", T.StringType())]
 
@@ -96,6 +102,16 @@ def _level_schema(track_origin: bool) -> T.StructType:
     return T.StructType(fields + (ORIGIN_FIELDS if track_origin else []))
 
 
+def _trim(links: DataFrame, discovered: DataFrame, excluded: DataFrame | None, path: str, n_buckets: int | None) -> DataFrame:
+    """The edges (as ``links``) to ids that are neither discovered nor excluded, written to ``path``."""
+    for known in (discovered, excluded):
+        if known is not None:
+            links = links.join(known.select(F.col("id").alias("dst")), "dst", "left_anti")
+    if n_buckets is None:
+        return materialize(links.select("src", "dst"), path)
+    return bucket_edges(links, path, n_buckets).withColumnRenamed("bucket", "src_bucket")
+
+
 def _read_levels(spark, path: str, track_origin: bool) -> DataFrame:
     schema = T.StructType(_level_schema(track_origin).fields + [T.StructField("depth", T.IntegerType())])
     return spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -143,7 +159,7 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
     levels_path = work_path if mark_seeds else f"{work_path}-start"
     frontier, n_new, buckets = write(start.withColumn("bucket", id_bucket(F.col("id"), layout)), f"{levels_path}/depth=0")
     n_discovered = n_new if mark_seeds else 0
-    depth = 0
+    depth, widest, trimmed = 0, n_new, -1
     while n_new and (max_depth is None or depth < max_depth):
         # Static partition pruning: only the edge buckets the frontier touches are read.
         hop = links.where(F.col("src_bucket").isin(buckets)) if n_buckets else links
@@ -155,7 +171,7 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
             found = step.select(F.col("dst").alias("id")).distinct()
         found = found.withColumn("bucket", id_bucket(F.col("id"), layout))
         if n_discovered:
-            discovered = _read_levels(spark, work_path, track_origin)
+            discovered = _read_levels(spark, work_path, track_origin).where(F.col("depth") > trimmed)
             if n_discovered <= FEW_IDS:
                 discovered = F.broadcast(discovered.select("id"))
             else:
@@ -169,6 +185,12 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
         depth += 1
         frontier, n_new, buckets = write(found, f"{work_path}/depth={depth}")
         n_discovered += n_new
+        widest = max(widest, n_new)
+        if n_new and n_discovered > FEW_IDS and n_new * EBB <= widest:
+            discovered = _read_levels(spark, work_path, track_origin).where(F.col("depth") > trimmed)
+            links = _trim(links, discovered, excluded, f"{work_path}-links/{depth}", n_buckets)
+            # No edge leads to these ids any more, so later hops need not look them up.
+            n_discovered, widest, trimmed, excluded = 0, n_new, depth, None
     if not mark_seeds and depth == 0:
         return spark.createDataFrame([], _read_levels(spark, levels_path, track_origin).schema).drop("bucket")
     return _read_levels(spark, work_path, track_origin).drop("bucket")

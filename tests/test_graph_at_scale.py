@@ -70,6 +70,23 @@ def test_search_goes_on_over_the_edges_to_new_ids_only(spark, workdir, monkeypat
     assert 0 < left.count() < len(edges) / 2
 
 
+def test_components_look_at_few_edges_more_than_once(spark, workdir):
+    edges = random_edges(5, m=400) + [(f"p{k}", f"q{k % 3}") for k in range(12)] + [("alone", "alone")]
+    linked = linked_ids(edges)
+    expected = {}
+    for start in sorted(linked):
+        todo = [start] if start not in expected else []
+        while todo:
+            i = todo.pop()
+            if i not in expected:
+                expected[i] = start
+                todo += linked[i]
+    found = components.connected_components(spark.createDataFrame(edges, "src string, dst string"), workdir)
+    assert {r["id"]: r["component"] for r in found.collect()} == expected
+    for part in ("groups", "between"):
+        assert spark.read.parquet(f"{workdir}/{part}/round=0").count() < len(linked)
+
+
 @pytest.mark.parametrize("cell_links", [10**6, 200, 20])
 def test_triangles_are_counted_once_in_cells_of_any_size(spark, workdir, monkeypatch, cell_links):
     monkeypatch.setattr(standing, "PAIRS_AT_ONCE", 50)
