@@ -77,23 +77,22 @@ def friend_list_history(lists: DataFrame) -> DataFrame:
     A run is a maximal sequence of consecutive fetches whose lists contain
     the id (gaps and islands: position minus rank within the id). valid_to is
     the fetched_at of the first fetch after the run, null when the run
-    reaches the user's last fetch.
+    reaches the user's last fetch. Every step is grouped by user, so lists
+    that are already dealt out by user_id are not shuffled again.
     """
     by_user = Window.partitionBy("user_id").orderBy("fetched_at", "fetch_id")
     fetches = lists.select("user_id", "fetch_id", "fetched_at",
                            F.array_distinct(F.filter("items", lambda x: x.isNotNull())).alias("ids"),
-                           F.row_number().over(by_user).alias("k"))
-    members = fetches.select("user_id", "fetch_id", "fetched_at", "k", F.explode("ids").alias("id"))
+                           F.row_number().over(by_user).alias("k"),
+                           F.lead("fetched_at").over(by_user).alias("until"))
+    members = fetches.select("user_id", "fetch_id", "fetched_at", "k", "until", F.explode("ids").alias("id"))
     by_member = Window.partitionBy("user_id", "id").orderBy("k")
     runs = (members.withColumn("run", F.col("k") - F.row_number().over(by_member))
             .groupBy("user_id", "id", "run")
             .agg(F.min(F.struct("k", "fetch_id", "fetched_at")).alias("first"),
-                 F.max("k").alias("last_k")))
-    following = fetches.select("user_id", F.col("k").alias("next_k"), F.col("fetched_at").alias("valid_to"))
-    return (runs.withColumn("next_k", F.col("last_k") + 1)
-            .join(following, ["user_id", "next_k"], "left")
-            .select("user_id", "id", F.col("first.fetch_id").alias("from_fetch_id"),
-                    F.col("first.fetched_at").alias("valid_from"), "valid_to"))
+                 F.max(F.struct("k", "until")).alias("last")))
+    return runs.select("user_id", "id", F.col("first.fetch_id").alias("from_fetch_id"),
+                       F.col("first.fetched_at").alias("valid_from"), F.col("last.until").alias("valid_to"))
 
 
 def fetch_attempt_summary(outcomes: DataFrame) -> DataFrame:
