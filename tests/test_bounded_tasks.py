@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from friendwalk.operators.responses import lookup_responses
 from friendwalk.plans import jobs
 from friendwalk.sources.tables import FRIEND_RESPONSES
 
@@ -26,3 +27,13 @@ def test_history_deals_fetches_out_once_by_size(spark, workdir, monkeypatch):
     assert ", 18)" in plan_of(found)  # 35 captures, two to a task
     assert sorted(tuple(r) for r in found.collect()) == [
         ("u", "a", 0, at[0], at[3]), ("u", "b", 0, at[0], at[1]), ("u", "b", 2, at[2], None)]
+
+
+def test_lookup_sorts_no_records(spark):
+    fetches = spark.createDataFrame([(1, "hot", 200), (2, "hot", 500), (2, "hot", 500), (3, "x", 200)],
+                                    "fetch_id long, user_id string, status int")
+    records = spark.createDataFrame([(k, "hot" if k % 2 else "none") for k in range(10)], "n int, id string")
+    found = lookup_responses(records, fetches)
+    assert "ShuffledHashJoin" in plan_of(found)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (k, "hot", f, s) for k in range(1, 10, 2) for f, s in ((1, 200), (2, 500))]
