@@ -47,6 +47,7 @@ def searched(edges, seeds, mark_seeds=True, visited=()):
 
 CRAWLS = {
     "crawl": {},
+    "tree": {"track_origin": True},
 }
 
 
