@@ -48,6 +48,7 @@ def searched(edges, seeds, mark_seeds=True, visited=()):
 CRAWLS = {
     "crawl": {},
     "tree": {"track_origin": True},
+    "unmarked seeds": {"mark_seeds": False},
 }
 
 
