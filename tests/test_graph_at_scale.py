@@ -49,6 +49,7 @@ CRAWLS = {
     "crawl": {},
     "tree": {"track_origin": True},
     "unmarked seeds": {"mark_seeds": False},
+    "resumed": {"visited": ("3", "c5", "1")},
 }
 
 
