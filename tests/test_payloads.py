@@ -6,7 +6,9 @@ answers with, including broken ones; they are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 
@@ -182,3 +184,16 @@ def test_strict_json_rejects_text_after_the_first_value(spark, body, strict):
 
     got = spark.createDataFrame([(body,)], "body string").select(jb.is_strict_json(F.col("body"))).first()[0]
     assert got is strict
+
+
+def test_bodies_are_parsed_once_however_often_lists_are_filtered(spark):
+    fetches = captures(spark, [(1, "7", 200, '{"response":{"items":[8,9]}}')])
+
+    def parsers(df):
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            df.explain()
+        return plan.getvalue().count("from_json(StructField(response")
+
+    once = parsers(resp.with_items(fetches).select("items"))
+    assert once and parsers(edge_ops.build_edges(resp.accepted_lists(fetches, unique=False))) == once
