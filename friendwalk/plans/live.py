@@ -41,7 +41,9 @@ def captured_answers(responses: DataFrame, work_path: str, n_buckets: int = DEFA
     """Answer with the latest captured fetch of each id, or status 404 without one.
 
     The latest fetches are written once, by hash bucket of the id, so a hop
-    reads only the buckets of its ids.
+    reads only the buckets of its ids. Known and unknown ids are told apart
+    first: Spark then sends a hop's few ids to the saved bodies, where an outer
+    join would shuffle all of these bodies.
     """
     latest = (responses.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("asked"))
               .agg(F.max_by(F.struct("status", "body", "failure"), F.struct("fetched_at", "fetch_id")).alias("a"))
@@ -52,8 +54,9 @@ def captured_answers(responses: DataFrame, work_path: str, n_buckets: int = DEFA
 
     def resolve(ids: DataFrame) -> DataFrame:
         touched = saved.where(F.col("bucket").isin(frontier_buckets(ids, n_buckets)))
-        return ids.join(touched, ids["id"] == touched["asked"], "left").select(
-            "id", F.when(F.col("asked").isNull(), 404).otherwise(F.col("status")).alias("status"), "body", "failure")
+        known = touched.withColumnRenamed("asked", "id").join(ids.select("id"), "id", "left_semi").select(*ANSWER_COLUMNS)
+        unknown = ids.select("id").join(known.select("id"), "id", "left_anti")
+        return known.unionByName(unknown.select("id", F.lit(404).alias("status")), allowMissingColumns=True)
 
     return resolve
 
@@ -106,7 +109,9 @@ def crawl_with_service(seeds: DataFrame, resolve: Resolve, work_path: str, *, ma
         if depth == max_depth:
             return asked
         depth += 1
-        found = friends_of(answers).join(asked.select("id"), "id", "left_anti")
+        listed = materialize(friends_of(answers), f"{work_path}/listed/{depth}")
+        # Few listed ids are sent to the many asked ones, not the other way round.
+        found = listed.join(asked.select("id").join(listed, "id", "left_semi"), "id", "left_anti")
         if visited is not None:
             found = found.join(visited, "id", "left_anti")
         frontier = materialize(found, f"{work_path}/found/{depth}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 import random
 from urllib.parse import unquote
@@ -10,6 +12,7 @@ import numpy as np
 import pytest
 
 from friendwalk.plans import jobs, live, standing
+from friendwalk.session import materialize
 from friendwalk.sources.tables import read_table
 from friendwalk.streaming import jobs as stream_jobs
 from friendwalk.streaming.live import LiveCrawlState, start_live_crawl
@@ -136,3 +139,23 @@ def test_ranks_solve_their_equation(spark, workdir, n):
     move = np.where(sums > 0, move / np.maximum(sums, 1), 1 / len(ids))
     exact = np.linalg.solve(np.eye(len(ids)) - 0.85 * move, np.full(len(ids), 0.15 / len(ids)))
     assert np.allclose([found[k] for k in ids], exact, rtol=1e-3)
+
+
+def test_a_hop_of_few_ids_moves_no_saved_bodies(spark, workdir):
+    # Made-up bodies of random digits, too many to be broadcast.
+    rng = random.Random(1)
+    saved = [(n, str(n), 200, f"{rng.getrandbits(9000)}", None, n) for n in range(200)]
+    resolve = live.captured_answers(spark.createDataFrame(
+        saved, "fetch_id long, user_id string, status int, body string, failure string, fetched_at long"), f"{workdir}/saved", 4)
+    ids = materialize(spark.createDataFrame([("7",), ("nobody",)], "id string"), f"{workdir}/ids")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        answers, plan = resolve(ids), io.StringIO()
+        assert {tuple(r) for r in answers.collect()} == {("7", 200, saved[7][3], None), ("nobody", 404, None, None)}
+        with contextlib.redirect_stdout(plan):
+            answers.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    used = plan.getvalue().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in used and "SortMergeJoin" not in used
