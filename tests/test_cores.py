@@ -41,6 +41,15 @@ def test_random_graphs_with_hubs_chains_and_cliques(spark, workdir):
     assert {r["id"]: r["core"] for r in found} == peeled(edges)
 
 
+def test_rounds_look_only_at_ids_that_fall(spark, workdir):
+    rng = random.Random(3)
+    edges = [(f"{rng.randrange(40)}", f"{rng.randrange(90)}") for _ in range(400)] + [(f"c{k}", f"c{k + 1}") for k in range(20)]
+    found = cores.core_numbers(spark.createDataFrame(edges, "src string, dst string"), workdir).collect()
+    assert {r["id"]: r["core"] for r in found} == peeled(edges)
+    looked_at = spark.read.option("recursiveFileLookup", "true").parquet(f"{workdir}/fallen").collect()
+    assert looked_at and all(r["core"] < r["was"] for r in looked_at)
+
+
 def test_crawled_graph(spark):
     edges = [(r["src"], r["dst"]) for r in jobs.build_edges(spark, tables("odd")).collect()]
     assert {r["id"]: r["core"] for r in jobs.core_numbers(spark, tables("odd")).collect()} == peeled(edges)
