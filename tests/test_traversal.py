@@ -137,6 +137,16 @@ def test_reach_per_seed(spark, workdir, bucketed):
     assert got == expected
 
 
+@pytest.mark.parametrize("masks", [16, 1])
+def test_seeds_of_a_group_share_the_rows_of_an_id(spark, workdir, monkeypatch, masks):
+    monkeypatch.setattr(reach, "_MASKS", masks)
+    edges = [(f"s{k}", "hub") for k in range(70)] + [("hub", "a"), ("a", "b"), ("b", "a")]
+    found = reach.reach_per_seed(seed_df(spark, [f"s{k}" for k in range(70)]), edge_df(spark, edges), workdir).collect()
+    assert sorted(tuple(r) for r in found) == sorted((f"s{k}", 4, 3) for k in range(70))
+    levels = spark.read.parquet(f"{workdir}/levels")
+    assert levels.where("id = 'hub'").count() == (1 if masks == 16 else 2)
+
+
 def test_resume_crawl_appends_new_ids(spark, workdir):
     import datetime as dt
 
