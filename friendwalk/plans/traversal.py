@@ -12,6 +12,10 @@ Every level is written as a partition ``depth=<d>`` of a result table in the
 shared folder, so the lineage never grows. The search stops when a hop finds
 no id, or at ``max_depth``.
 
+Edges may be given as friend lists, one array of ids to a row. These are a
+fraction of the rows: a hop joins whole lists and unfolds only those of its
+frontier, so every list is unfolded once in a search.
+
 The edge table is laid out by a hash bucket of ``src`` (see
 ``bucket_edges``), and every level is sorted by the same bucket of its ids.
 While a hop's ids are written, their number and their buckets (at most the
@@ -28,8 +32,9 @@ set is not shuffled for them.
 
 Most levels of a deep search come after its widest ones and follow a few long
 chains. Once many ids are discovered and a level is a tenth of the widest, the
-edges that still lead to new ids are written anew. They are few, and the hops
-after that read only them and the levels found since.
+edges that still lead to new ids are written anew; those of ids whose turn has
+passed are left out first. They are few, and the hops after that read only them
+and the levels found since.
 
 On request (``track_origin``) every level also carries a ``parent`` (the
 smallest id one hop closer with an edge to it) and a ``seed`` (the smallest
@@ -58,14 +63,15 @@ def id_bucket(id_col: F.Column, n_buckets: int) -> F.Column:
 
 
 def bucket_edges(edges: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Write ``src, dst`` edges partitioned by the bucket of ``src`` and return them read back.
+    """Write edges partitioned by the bucket of ``src`` and return them read back.
 
-    Rows of a bucket meet before they are written, so a bucket has few files;
+    They are ``src, dst``, or friend lists ``src, listed``. Rows of a bucket meet before they are written, so a bucket has few files;
     adaptive execution splits a large bucket over several tasks.
     """
-    (edges.select("src", "dst", id_bucket(F.col("src"), n_buckets).alias("bucket"))
+    target, kind = ("listed", "array<string>") if "listed" in edges.columns else ("dst", "string")
+    (edges.select("src", target, id_bucket(F.col("src"), n_buckets).alias("bucket"))
      .hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path))
-    schema = "src string, dst string, bucket int"
+    schema = f"src string, {target} {kind}, bucket int"
     return edges.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -102,8 +108,21 @@ def _level_schema(track_origin: bool) -> T.StructType:
     return T.StructType(fields + (ORIGIN_FIELDS if track_origin else []))
 
 
-def _trim(links: DataFrame, discovered: DataFrame, excluded: DataFrame | None, path: str, n_buckets: int | None) -> DataFrame:
-    """The edges (as ``links``) to ids that are neither discovered nor excluded, written to ``path``."""
+def _unfolded(links: DataFrame) -> DataFrame:
+    """``links`` with a row for each edge: friend lists in ``listed`` become rows of ``dst``."""
+    if "listed" not in links.columns:
+        return links
+    return links.withColumn("dst", F.explode("listed")).drop("listed").where(F.col("dst").isNotNull())
+
+
+def _trim(links: DataFrame, discovered: DataFrame, depth: int, excluded: DataFrame | None, path: str,
+          n_buckets: int | None) -> DataFrame:
+    """The edges to ids that are neither discovered nor excluded, written to ``path``.
+
+    Ids discovered before ``depth`` are expanded already, so their edges go first, as whole lists.
+    """
+    expanded = discovered.where(F.col("depth") < depth).select(F.col("id").alias("src"))
+    links = _unfolded(links.join(expanded, "src", "left_anti"))
     for known in (discovered, excluded):
         if known is not None:
             links = links.join(known.select(F.col("id").alias("dst")), "dst", "left_anti")
@@ -123,8 +142,9 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
     """Every id reachable from ``seeds`` with its fewest-edge depth.
 
     seeds:   ``id``; repeats and nulls are ignored.
-    edges:   ``src, dst``, optionally with the ``bucket`` of ``src`` written
-             by ``bucket_edges``; repeats change nothing.
+    edges:   ``src, dst``, or friend lists ``src, listed`` (an array of ids),
+             optionally with the ``bucket`` of ``src`` written by
+             ``bucket_edges``; repeats and null elements change nothing.
     visited: optional ``id`` set from an earlier run. A visited id that is not
              a seed is neither returned nor expanded; seeds always are.
     mark_seeds: when false, seeds are expanded but not marked discovered, so
@@ -148,7 +168,8 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
     if visited is not None:
         excluded = materialize(visited.where(F.col("id").isNotNull()).select("id").distinct()
                                .join(start.select("id"), "id", "left_anti"), f"{work_path}-excluded")
-    links = edges.select("src", "dst", *([F.col("bucket").alias("src_bucket")] if n_buckets else []))
+    target = "listed" if "listed" in edges.columns else "dst"
+    links = edges.select("src", target, *([F.col("bucket").alias("src_bucket")] if n_buckets else []))
     layout = n_buckets or DEFAULT_BUCKETS
     schema = _level_schema(track_origin)
 
@@ -163,7 +184,7 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
     while n_new and (max_depth is None or depth < max_depth):
         # Static partition pruning: only the edge buckets the frontier touches are read.
         hop = links.where(F.col("src_bucket").isin(buckets)) if n_buckets else links
-        step = frontier.join(hop, frontier["id"] == hop["src"])
+        step = _unfolded(frontier.join(hop, frontier["id"] == hop["src"]))
         if track_origin:
             found = (step.groupBy(F.col("dst").alias("id"))
                      .agg(F.min("src").alias("parent"), F.min("seed").alias("seed")))
@@ -188,7 +209,7 @@ def bfs(seeds: DataFrame, edges: DataFrame, work_path: str, *, max_depth: int |
         widest = max(widest, n_new)
         if n_new and n_discovered > FEW_IDS and n_new * EBB <= widest:
             discovered = _read_levels(spark, work_path, track_origin).where(F.col("depth") > trimmed)
-            links = _trim(links, discovered, excluded, f"{work_path}-links/{depth}", n_buckets)
+            links = _trim(links, discovered, depth, excluded, f"{work_path}-links/{depth}", n_buckets)
             # No edge leads to these ids any more, so later hops need not look them up.
             n_discovered, widest, trimmed, excluded = 0, n_new, depth, None
     if not mark_seeds and depth == 0:

@@ -73,6 +73,29 @@ def test_search_goes_on_over_the_edges_to_new_ids_only(spark, workdir, monkeypat
     assert 0 < left.count() < len(edges) / 2
 
 
+@pytest.mark.parametrize("options", CRAWLS.values(), ids=CRAWLS.keys())
+def test_search_takes_whole_friend_lists(spark, workdir, monkeypatch, options):
+    monkeypatch.setattr(traversal, "FEW_IDS", 5)
+    monkeypatch.setattr(traversal, "EBB", 2)
+    edges, seeds = random_edges(3), ["1", "2", "nobody"]
+    lists = defaultdict(list)
+    for a, b in edges:
+        lists[a] += [b, None, b]
+    # Lists fetched twice, the second time cut short, and an empty one.
+    rows = [*lists.items(), *((a, listed[:1]) for a, listed in lists.items()), ("2", [])]
+    graph = traversal.bucket_edges(spark.createDataFrame(rows, "src string, listed array<string>"), f"{workdir}/lists", 8)
+    assert graph.count() == len(rows)
+    given = dict(options)
+    if "visited" in given:
+        given["visited"] = spark.createDataFrame([(v,) for v in given["visited"]], "id string")
+    found = traversal.bfs(spark.createDataFrame([(s,) for s in seeds], "id string"), graph, f"{workdir}/bfs",
+                          n_buckets=8, **given).collect()
+    expected = searched(edges, seeds, options.get("mark_seeds", True), options.get("visited", ()))
+    assert sorted((r["id"], r["depth"]) for r in found) == sorted((i, e[0]) for i, e in expected.items())
+    if options.get("track_origin"):
+        assert {r["id"]: (r["depth"], r["parent"], r["seed"]) for r in found} == expected
+
+
 def test_components_look_at_few_edges_more_than_once(spark, workdir):
     edges = random_edges(5, m=400) + [(f"p{k}", f"q{k % 3}") for k in range(12)] + [("alone", "alone")]
     linked = linked_ids(edges)
